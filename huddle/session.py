@@ -16,11 +16,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
     Timestamps without a zone are read as UTC and ``dt`` is the UTC day, so the
     session time zone is UTC. Adaptive execution re-plans joins and coalesces or
-    splits shuffle partitions at runtime.
+    splits shuffle partitions at runtime. Iterative jobs checkpoint into the
+    shared folder, which is registered when the session has none.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    shared_dir(spark)
     return spark
 
 
