@@ -101,12 +101,16 @@ def dedup_games(candidates: DataFrame) -> DataFrame:
     )
 
 
-def derive_game_columns(games: DataFrame) -> DataFrame:
-    """Add dt (UTC day of kickoff) and the winner, in the curated column order."""
+def derive_game_columns(games: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add dt (UTC day of kickoff) and the winner, in the curated column order.
+
+    ``keep`` names extra columns (such as the stamp) carried after them.
+    """
     return games.select(
         *GAME_VALUE_COLUMNS,
         F.to_date("game_date").alias("dt"),
         winner_team("team1_name", "team1_score", "team2_name", "team2_score").alias("winner_team"),
+        *keep,
     )
 
 
@@ -191,13 +195,14 @@ def dedup_plays(candidates: DataFrame) -> DataFrame:
     return keep_latest(candidates, ["game_id", "play_id"], play_version_order())
 
 
-def derive_play_columns(plays: DataFrame) -> DataFrame:
-    """Add dt (UTC day of the wall clock), the play class and momentum."""
+def derive_play_columns(plays: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add dt (UTC day of the wall clock), the play class and momentum (then ``keep``)."""
     return plays.select(
         *PLAY_VALUE_COLUMNS,
         F.to_date("wallclock").alias("dt"),
         play_type_simple("play_type").alias("play_type_simple"),
         momentum_score("scoring_play", "is_turnover").alias("momentum_score"),
+        *keep,
     )
 
 
