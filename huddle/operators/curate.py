@@ -209,3 +209,141 @@ def derive_play_columns(plays: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 def curate_plays(docs: DataFrame) -> DataFrame:
     """Parsed summary documents → one curated row per (game_id, play_id) (24 columns)."""
     return derive_play_columns(dedup_plays(play_candidates(docs)))
+
+
+# Reference SQL (DuckDB) for the curated tables, computed straight from the
+# raw tables with DuckDB's own JSON functions. Tests compare the Spark
+# curation with it; other reference queries build on these two.
+
+_SQL_STAMP = (
+    "strptime(NULLIF(regexp_extract(path, '^.*([0-9]{8}T[0-9]{6}Z)', 1), ''), '%Y%m%dT%H%M%SZ')"
+)
+
+
+def _sql_int(x: str) -> str:
+    return f"TRY_CAST(trunc(TRY_CAST(trim({x}) AS DECIMAL(38, 6))) AS INTEGER)"
+
+
+def _sql_bool(x: str) -> str:
+    return f"(CASE lower({x}) WHEN 'true' THEN true WHEN 'false' THEN false END)"
+
+
+def _sql_ts(x: str) -> str:
+    s = f"trim({x})"
+    shape = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
+    with_seconds = (
+        f"regexp_replace(regexp_replace({s}, "
+        r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$', '\1T\2:00\3'), "
+        r"'^(\d{4}-\d{2}-\d{2}) ', '\1T')"
+    )
+    zoned = f"(CASE WHEN regexp_matches({with_seconds}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') " \
+            f"THEN {with_seconds} ELSE {with_seconds} || 'Z' END)"
+    return (
+        f"(CASE WHEN regexp_matches({s}, '{shape}') "
+        f"THEN timezone('UTC', TRY_CAST({zoned} AS TIMESTAMPTZ)) END)"
+    )
+
+
+def _sql_str(j: str, path: str) -> str:
+    return f"json_extract_string({j}, '{path}')"
+
+
+CURATED_GAMES_SQL = f"""
+WITH docs AS (
+  SELECT path, {_SQL_STAMP} AS stamp,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.scoreboard_response.events[*]') END AS evs
+  FROM raw_game_files
+), events AS (
+  SELECT path, stamp,
+         unnest(CASE WHEN len(evs) > 0 THEN evs ELSE [NULL::JSON] END) AS e,
+         unnest(CASE WHEN len(evs) > 0 THEN range(len(evs)) ELSE [NULL::BIGINT] END) AS event_pos
+  FROM docs
+), candidates AS (
+  SELECT path, stamp, event_pos,
+    {_sql_str('e', '$.id')} AS game_id,
+    {_sql_ts(_sql_str('e', '$.date'))} AS game_date,
+    {_sql_int(_sql_str('e', '$.season.year'))} AS season,
+    {_sql_int(_sql_str('e', '$.week.number'))} AS week,
+    {_sql_str('e', '$.competitions[0].competitors[0].team.id')} AS team1_id,
+    {_sql_str('e', '$.competitions[0].competitors[0].team.displayName')} AS team1_name,
+    {_sql_str('e', '$.competitions[0].competitors[0].team.abbreviation')} AS team1_abbr,
+    {_sql_int(_sql_str('e', '$.competitions[0].competitors[0].score'))} AS team1_score,
+    {_sql_str('e', '$.competitions[0].competitors[1].team.id')} AS team2_id,
+    {_sql_str('e', '$.competitions[0].competitors[1].team.displayName')} AS team2_name,
+    {_sql_str('e', '$.competitions[0].competitors[1].team.abbreviation')} AS team2_abbr,
+    {_sql_int(_sql_str('e', '$.competitions[0].competitors[1].score'))} AS team2_score,
+    {_sql_str('e', '$.status.type.description')} AS game_status
+  FROM events
+), latest AS (
+  SELECT * FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY game_id
+    ORDER BY stamp DESC NULLS LAST, event_pos DESC NULLS LAST, path DESC NULLS LAST) = 1
+)
+SELECT game_id, game_date, season, week, team1_id, team1_name, team1_abbr, team1_score,
+       team2_id, team2_name, team2_abbr, team2_score, game_status,
+       CAST(game_date AS DATE) AS dt,
+       CASE WHEN team1_score > team2_score THEN team1_name
+            WHEN team2_score > team1_score THEN team2_name ELSE 'Tie' END AS winner_team
+FROM latest
+"""
+
+CURATED_PLAYS_SQL = f"""
+WITH docs AS (
+  SELECT path, {_SQL_STAMP} AS stamp,
+         CASE WHEN json_valid(body) THEN {_sql_str('body', '$.header.id')} END AS game_id,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.drives.previous[*]') END AS dl
+  FROM raw_play_files
+), drives AS (
+  SELECT path, stamp, game_id,
+         unnest(CASE WHEN len(dl) > 0 THEN dl ELSE [NULL::JSON] END) AS d,
+         unnest(CASE WHEN len(dl) > 0 THEN range(len(dl)) ELSE [NULL::BIGINT] END) AS drive_pos
+  FROM docs
+), drive_plays AS (
+  SELECT path, stamp, game_id, drive_pos, {_sql_str('d', '$.id')} AS drive_id,
+         json_extract(d, '$.plays[*]') AS pl
+  FROM drives
+), plays AS (
+  SELECT path, stamp, game_id, drive_pos, drive_id,
+         unnest(CASE WHEN len(pl) > 0 THEN pl ELSE [NULL::JSON] END) AS p,
+         unnest(CASE WHEN len(pl) > 0 THEN range(len(pl)) ELSE [NULL::BIGINT] END) AS play_pos
+  FROM drive_plays
+), candidates AS (
+  SELECT path, stamp, drive_pos, play_pos, game_id, drive_id,
+    {_sql_str('p', '$.id')} AS play_id,
+    {_sql_str('p', '$.text')} AS play_text,
+    {_sql_int(_sql_str('p', '$.period.number'))} AS period,
+    {_sql_str('p', '$.clock.displayValue')} AS clock,
+    {_sql_int(_sql_str('p', '$.start.down'))} AS start_down,
+    {_sql_int(_sql_str('p', '$.start.distance'))} AS start_distance,
+    {_sql_int(_sql_str('p', '$.start.yardLine'))} AS start_yardline,
+    {_sql_int(_sql_str('p', '$.end.down'))} AS end_down,
+    {_sql_int(_sql_str('p', '$.end.distance'))} AS end_distance,
+    {_sql_int(_sql_str('p', '$.end.yardLine'))} AS end_yardline,
+    {_sql_int(_sql_str('p', '$.homeScore'))} AS home_score,
+    {_sql_int(_sql_str('p', '$.awayScore'))} AS away_score,
+    {_sql_bool(_sql_str('p', '$.scoringPlay'))} AS scoring_play,
+    {_sql_int(_sql_str('p', '$.statYardage'))} AS yards_gained,
+    {_sql_str('p', '$.possession.id')} AS possession_team_id,
+    {_sql_str('p', '$.type.text')} AS play_type,
+    {_sql_int(_sql_str('p', '$.sequenceNumber'))} AS play_sequence,
+    {_sql_bool(_sql_str('p', '$.isTurnover'))} AS is_turnover,
+    {_sql_ts(_sql_str('p', '$.wallclock'))} AS wallclock
+  FROM plays
+), latest AS (
+  SELECT * FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY game_id, play_id
+    ORDER BY stamp DESC NULLS LAST, drive_pos DESC NULLS LAST, play_pos DESC NULLS LAST,
+             path DESC NULLS LAST) = 1
+)
+SELECT game_id, drive_id, play_id, play_text, period, clock, start_down, start_distance,
+       start_yardline, end_down, end_distance, end_yardline, home_score, away_score, scoring_play,
+       yards_gained, possession_team_id, play_type, play_sequence, is_turnover, wallclock,
+       CAST(wallclock AS DATE) AS dt,
+       CASE WHEN contains(lower(play_type), 'pass') THEN 'Pass'
+            WHEN contains(lower(play_type), 'run') THEN 'Run'
+            WHEN contains(lower(play_type), 'punt') THEN 'Punt'
+            WHEN contains(lower(play_type), 'field goal') THEN 'Field Goal'
+            ELSE 'Other' END AS play_type_simple,
+       CASE WHEN scoring_play THEN 7 WHEN is_turnover THEN 3 ELSE 0 END AS momentum_score
+FROM latest
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from huddle.operators.curate import CURATED_PLAYS_SQL
 from huddle.plans.inputs import curated_plays
 
 
@@ -351,3 +352,96 @@ def score_regressions_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def play_sequence_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return play_sequence_gaps(curated_plays(spark, source_dir))
+
+
+# Reference SQL (DuckDB) over the raw tables, for tests of these analytics.
+
+def _over_plays(select: str) -> str:
+    return f"WITH plays AS ({CURATED_PLAYS_SQL}) {select}"
+
+
+_ORDER = "ORDER BY play_sequence ASC NULLS LAST, play_id ASC NULLS LAST"
+
+DRIVE_SUMMARY_SQL = _over_plays(
+    "SELECT game_id, drive_id, COUNT(*)::BIGINT AS plays, MIN(play_sequence) AS first_sequence, "
+    "MAX(play_sequence) AS last_sequence, COALESCE(SUM(yards_gained), 0)::BIGINT AS total_yards, "
+    "COALESCE(bool_or(scoring_play), false) AS scored, COALESCE(bool_or(is_turnover), false) AS turnover "
+    "FROM plays WHERE game_id IS NOT NULL AND drive_id IS NOT NULL AND play_id IS NOT NULL "
+    "GROUP BY game_id, drive_id"
+)
+SCORING_TIMELINE_SQL = _over_plays(
+    "SELECT game_id, play_id, period, clock, home_score, away_score, "
+    f"CAST(row_number() OVER (PARTITION BY game_id {_ORDER}) AS INTEGER) AS scoring_rank "
+    "FROM plays WHERE game_id IS NOT NULL AND play_id IS NOT NULL AND scoring_play"
+)
+RUNNING_MOMENTUM_SQL = _over_plays(
+    "SELECT game_id, play_id, play_sequence, "
+    f"SUM(momentum_score) OVER (PARTITION BY game_id {_ORDER} "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS cumulative_momentum "
+    "FROM plays WHERE game_id IS NOT NULL AND play_id IS NOT NULL"
+)
+PERIOD_SCORING_SQL = _over_plays(
+    "SELECT game_id, period, SUM(hp)::BIGINT AS home_points, SUM(ap)::BIGINT AS away_points FROM ("
+    f"  SELECT game_id, period, home_score - COALESCE(lag(home_score) OVER (PARTITION BY game_id {_ORDER}), 0) AS hp,"
+    f"  away_score - COALESCE(lag(away_score) OVER (PARTITION BY game_id {_ORDER}), 0) AS ap"
+    "  FROM plays WHERE game_id IS NOT NULL AND home_score IS NOT NULL AND away_score IS NOT NULL"
+    ") WHERE period IS NOT NULL GROUP BY game_id, period"
+)
+LONGEST_PLAYS_SQL = _over_plays(
+    "SELECT CAST(row_number() OVER (ORDER BY yards_gained DESC, game_id, play_id) AS INTEGER) AS rank, "
+    "game_id, play_id, yards_gained, play_type_simple, play_text FROM plays "
+    "WHERE game_id IS NOT NULL AND play_id IS NOT NULL AND yards_gained IS NOT NULL "
+    "ORDER BY yards_gained DESC, game_id, play_id LIMIT 10"
+)
+SEARCH_PLAY_TEXT_SQL = _over_plays(
+    "SELECT game_id, play_id, play_text FROM plays WHERE game_id IS NOT NULL AND play_id IS NOT NULL "
+    "AND play_text IS NOT NULL AND contains(lower(play_text), 'intercepted')"
+)
+POSSESSION_CHANGES_SQL = _over_plays(
+    "SELECT game_id, CAST(COUNT(*) FILTER (WHERE prev IS NOT NULL AND prev <> possession_team_id) AS INTEGER) "
+    "AS changes, CAST(COUNT(DISTINCT possession_team_id) AS INTEGER) AS teams FROM ("
+    f"  SELECT game_id, possession_team_id, lag(possession_team_id) OVER (PARTITION BY game_id {_ORDER}) AS prev"
+    "  FROM plays WHERE game_id IS NOT NULL AND possession_team_id IS NOT NULL) GROUP BY game_id"
+)
+PLAY_SEQUENCE_GAPS_SQL = _over_plays(
+    "SELECT game_id, MIN(play_sequence) AS min_sequence, MAX(play_sequence) AS max_sequence, "
+    "COUNT(DISTINCT play_sequence)::BIGINT AS distinct_sequences, "
+    "(MAX(play_sequence) - MIN(play_sequence) + 1 - COUNT(DISTINCT play_sequence))::BIGINT AS missing "
+    "FROM plays WHERE game_id IS NOT NULL AND play_sequence IS NOT NULL GROUP BY game_id"
+)
+GAME_PACE_SQL = _over_plays(
+    "SELECT game_id, COUNT(*)::BIGINT AS plays, MIN(wallclock) AS first_wallclock, MAX(wallclock) AS last_wallclock, "
+    "epoch(MAX(wallclock) - MIN(wallclock)) / 60.0 AS duration_minutes, "
+    "CASE WHEN COUNT(*) > 1 THEN epoch(MAX(wallclock) - MIN(wallclock)) / (COUNT(*) - 1) END AS avg_seconds_between "
+    "FROM plays WHERE game_id IS NOT NULL AND play_id IS NOT NULL AND wallclock IS NOT NULL GROUP BY game_id"
+)
+PLAY_GAME_CLOCK_SQL = _over_plays(
+    "SELECT game_id, play_id, period, sr AS seconds_remaining, "
+    "CASE WHEN period BETWEEN 1 AND 4 AND sr <= 900 THEN (period - 1) * 900 + (900 - sr) END AS game_seconds_elapsed "
+    "FROM (SELECT *, CASE WHEN regexp_matches(trim(clock), '^[0-9]{1,2}:[0-5][0-9]$') THEN "
+    "CAST(split_part(trim(clock), ':', 1) AS INTEGER) * 60 + CAST(split_part(trim(clock), ':', 2) AS INTEGER) END AS sr "
+    "FROM plays WHERE game_id IS NOT NULL AND play_id IS NOT NULL)"
+)
+LEAD_CHANGES_SQL = _over_plays(
+    "SELECT game_id, "
+    "CAST(COUNT(*) FILTER (WHERE leader IS NOT NULL AND prev_leader IS NOT NULL AND leader <> prev_leader) AS INTEGER) AS lead_changes, "
+    "CAST(COUNT(*) FILTER (WHERE diff = 0 AND prev_diff <> 0) AS INTEGER) AS times_tied, "
+    "CAST(MAX(abs(diff)) AS INTEGER) AS largest_lead FROM ("
+    "  SELECT *, lag(diff) OVER w AS prev_diff, "
+    "  last_value(leader IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_leader FROM ("
+    "    SELECT game_id, play_sequence, play_id, home_score - away_score AS diff, "
+    "    CASE WHEN home_score > away_score THEN 1 WHEN home_score < away_score THEN -1 END AS leader "
+    "    FROM plays WHERE game_id IS NOT NULL AND home_score IS NOT NULL AND away_score IS NOT NULL) "
+    f"  WINDOW w AS (PARTITION BY game_id {_ORDER})) GROUP BY game_id"
+)
+SCORE_REGRESSIONS_SQL = _over_plays(
+    "SELECT game_id, play_id, play_sequence, prev_home_score, home_score, prev_away_score, away_score FROM ("
+    f"  SELECT *, lag(home_score) OVER (PARTITION BY game_id {_ORDER}) AS prev_home_score, "
+    f"  lag(away_score) OVER (PARTITION BY game_id {_ORDER}) AS prev_away_score FROM plays "
+    "  WHERE game_id IS NOT NULL AND home_score IS NOT NULL AND away_score IS NOT NULL AND play_sequence IS NOT NULL"
+    ") WHERE home_score < prev_home_score OR away_score < prev_away_score"
+)
+PLAY_TYPE_VOCABULARY_SQL = _over_plays(
+    "SELECT play_type, any_value(play_type_simple) AS play_type_simple, COUNT(*)::BIGINT AS plays, "
+    "lower(trim(play_type)) AS normalized FROM plays GROUP BY play_type"
+)

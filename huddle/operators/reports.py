@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huddle.operators.curate import CURATED_GAMES_SQL, CURATED_PLAYS_SQL
 from huddle.plans.inputs import curated_games, curated_plays
 
 GAME_SUMMARY_COLUMNS = (
@@ -104,3 +105,39 @@ def momentum_by_game_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def curated_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return curated_counts(curated_games(spark, source_dir), curated_plays(spark, source_dir))
+
+
+# Reference SQL (DuckDB) over the raw tables, for tests of the reports.
+
+def _over_games(select: str) -> str:
+    return f"WITH games AS ({CURATED_GAMES_SQL}) {select}"
+
+
+def _over_plays(select: str) -> str:
+    return f"WITH plays AS ({CURATED_PLAYS_SQL}) {select}"
+
+
+GAME_SUMMARY_SQL = _over_games(
+    "SELECT game_id, game_date, season, week, team1_name, team2_name, team1_score, team2_score, "
+    "winner_team, game_status FROM games ORDER BY game_date ASC NULLS LAST, game_id ASC NULLS LAST LIMIT 25"
+)
+WINS_BY_TEAM_SQL = _over_games(
+    "SELECT winner_team, COUNT(*)::BIGINT AS wins FROM games GROUP BY winner_team "
+    "ORDER BY wins DESC, winner_team ASC NULLS LAST"
+)
+PLAY_TYPE_DISTRIBUTION_SQL = _over_plays(
+    "SELECT play_type_simple, COUNT(*)::BIGINT AS play_count FROM plays GROUP BY play_type_simple "
+    "ORDER BY play_count DESC, play_type_simple"
+)
+SCORING_PLAYS_BY_GAME_SQL = _over_plays(
+    "SELECT game_id, COUNT(*)::BIGINT AS scoring_plays FROM plays WHERE scoring_play GROUP BY game_id "
+    "ORDER BY scoring_plays DESC, game_id ASC NULLS LAST"
+)
+MOMENTUM_BY_GAME_SQL = _over_plays(
+    "SELECT game_id, SUM(momentum_score)::BIGINT AS total_momentum FROM plays GROUP BY game_id "
+    "ORDER BY total_momentum DESC, game_id ASC NULLS LAST"
+)
+CURATED_COUNTS_SQL = (
+    f"SELECT (SELECT COUNT(*) FROM ({CURATED_GAMES_SQL}))::BIGINT AS total_games, "
+    f"(SELECT COUNT(*) FROM ({CURATED_PLAYS_SQL}))::BIGINT AS total_plays"
+)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huddle.operators.curate import CURATED_GAMES_SQL, CURATED_PLAYS_SQL
 from huddle.plans.inputs import curated_games, curated_plays
 from huddle.session import fresh_root
 
@@ -339,3 +340,123 @@ def game_play_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def comeback_wins_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return comeback_wins(curated_games(spark, source_dir), curated_plays(spark, source_dir))
+
+
+# Reference SQL (DuckDB) over the raw tables, for tests of these analytics.
+
+_FINISHED = (
+    "game_status = 'Final' AND season IS NOT NULL AND team1_id IS NOT NULL AND team2_id IS NOT NULL "
+    "AND team1_score IS NOT NULL AND team2_score IS NOT NULL"
+)
+_SIDES = (
+    "SELECT season, team1_id AS team_id, team1_score AS pf, team2_score AS pa FROM games WHERE {w} "
+    "UNION ALL SELECT season, team2_id, team2_score, team1_score FROM games WHERE {w}"
+)
+
+
+def _over_games(select: str) -> str:
+    return f"WITH games AS ({CURATED_GAMES_SQL}) {select}"
+
+
+TEAM_STANDINGS_SQL = _over_games(
+    "SELECT season, team_id, COUNT(*) FILTER (WHERE pf > pa)::BIGINT AS wins, "
+    "COUNT(*) FILTER (WHERE pf < pa)::BIGINT AS losses, COUNT(*) FILTER (WHERE pf = pa)::BIGINT AS ties, "
+    "COUNT(*)::BIGINT AS games, "
+    "(COUNT(*) FILTER (WHERE pf > pa) + 0.5 * COUNT(*) FILTER (WHERE pf = pa))::DOUBLE / COUNT(*) AS win_pct "
+    f"FROM ({_SIDES.format(w=_FINISHED)}) GROUP BY season, team_id"
+)
+POINTS_FOR_AGAINST_SQL = _over_games(
+    "SELECT season, team_id, COUNT(*)::BIGINT AS games, SUM(pf)::BIGINT AS points_for, "
+    "SUM(pa)::BIGINT AS points_against, (SUM(pf) - SUM(pa))::BIGINT AS point_diff, "
+    "SUM(pf)::DOUBLE / COUNT(*) AS avg_points_for "
+    f"FROM ({_SIDES.format(w=_FINISHED)}) GROUP BY season, team_id"
+)
+HEAD_TO_HEAD_SQL = _over_games(
+    "SELECT least(team1_id, team2_id) AS team_a, greatest(team1_id, team2_id) AS team_b, "
+    "COUNT(*)::BIGINT AS games, "
+    "COUNT(*) FILTER (WHERE (team1_score > team2_score AND team1_id < team2_id) "
+    "OR (team2_score > team1_score AND team2_id < team1_id))::BIGINT AS a_wins, "
+    "COUNT(*) FILTER (WHERE (team1_score > team2_score AND team1_id > team2_id) "
+    "OR (team2_score > team1_score AND team2_id > team1_id))::BIGINT AS b_wins, "
+    "COUNT(*) FILTER (WHERE team1_score = team2_score)::BIGINT AS ties "
+    f"FROM games WHERE {_FINISHED} AND team1_id <> team2_id GROUP BY 1, 2"
+)
+SEASON_WEEK_SUMMARY_SQL = _over_games(
+    "SELECT season, week, COUNT(*)::BIGINT AS games, COUNT(*) FILTER (WHERE f)::BIGINT AS final_games, "
+    "COUNT(*) FILTER (WHERE f AND team1_score = team2_score)::BIGINT AS ties, "
+    "COALESCE(SUM(team1_score + team2_score) FILTER (WHERE f), 0)::BIGINT AS total_points, "
+    "AVG(abs(team1_score - team2_score)) FILTER (WHERE f)::DOUBLE AS avg_margin FROM ("
+    "  SELECT *, COALESCE(game_status = 'Final' AND team1_score IS NOT NULL AND team2_score IS NOT NULL, false) AS f"
+    "  FROM games) GROUP BY season, week"
+)
+TEAM_GAME_LOG_SQL = _over_games(
+    "SELECT game_id, team_id, opponent_id, is_home, game_date, game_status, points_for, points_against, "
+    "CASE WHEN game_status = 'Final' AND points_for IS NOT NULL AND points_against IS NOT NULL THEN "
+    "CASE WHEN points_for > points_against THEN 'W' WHEN points_for < points_against THEN 'L' ELSE 'T' END END AS result "
+    "FROM (SELECT game_id, team1_id AS team_id, team2_id AS opponent_id, true AS is_home, game_date, game_status, "
+    "team1_score AS points_for, team2_score AS points_against FROM games "
+    "UNION ALL SELECT game_id, team2_id, team1_id, false, game_date, game_status, team2_score, team1_score FROM games) "
+    "WHERE game_id IS NOT NULL AND team_id IS NOT NULL"
+)
+TEAM_PLAY_MIX_SQL = (
+    f"WITH plays AS ({CURATED_PLAYS_SQL}) "
+    "SELECT possession_team_id, COUNT(*)::BIGINT AS plays, "
+    "COUNT(*) FILTER (WHERE play_type_simple = 'Pass')::BIGINT AS pass_plays, "
+    "COUNT(*) FILTER (WHERE play_type_simple = 'Run')::BIGINT AS run_plays, "
+    "COUNT(*) FILTER (WHERE play_type_simple = 'Punt')::BIGINT AS punt_plays, "
+    "COUNT(*) FILTER (WHERE play_type_simple = 'Field Goal')::BIGINT AS field_goal_plays, "
+    "COUNT(*) FILTER (WHERE play_type_simple = 'Other')::BIGINT AS other_plays, "
+    "AVG(yards_gained)::DOUBLE AS avg_yards FROM plays "
+    "WHERE play_id IS NOT NULL AND possession_team_id IS NOT NULL GROUP BY possession_team_id"
+)
+THIRD_DOWN_CONVERSION_SQL = (
+    f"WITH plays AS ({CURATED_PLAYS_SQL}) "
+    "SELECT possession_team_id, COUNT(*)::BIGINT AS attempts, "
+    "COUNT(*) FILTER (WHERE yards_gained >= start_distance)::BIGINT AS conversions, "
+    "(COUNT(*) FILTER (WHERE yards_gained >= start_distance))::DOUBLE / COUNT(*) AS rate FROM plays "
+    "WHERE play_id IS NOT NULL AND possession_team_id IS NOT NULL AND start_down = 3 "
+    "AND start_distance IS NOT NULL AND yards_gained IS NOT NULL GROUP BY possession_team_id"
+)
+GAME_PLAY_VIEW_SQL = (
+    f"WITH games AS ({CURATED_GAMES_SQL}), plays AS ({CURATED_PLAYS_SQL}), totals AS ("
+    "  SELECT game_id, COUNT(*) AS plays, COUNT(*) FILTER (WHERE scoring_play) AS scoring_plays, "
+    "  COUNT(*) FILTER (WHERE is_turnover) AS turnovers, SUM(momentum_score) AS total_momentum, "
+    "  COALESCE(SUM(yards_gained), 0) AS total_yards FROM plays "
+    "  WHERE play_id IS NOT NULL AND game_id IS NOT NULL GROUP BY game_id) "
+    "SELECT g.game_id, game_date, team1_name, team2_name, team1_score, team2_score, winner_team, "
+    "COALESCE(plays, 0)::BIGINT AS plays, COALESCE(scoring_plays, 0)::BIGINT AS scoring_plays, "
+    "COALESCE(turnovers, 0)::BIGINT AS turnovers, COALESCE(total_momentum, 0)::BIGINT AS total_momentum, "
+    "COALESCE(total_yards, 0)::BIGINT AS total_yards "
+    "FROM games g LEFT JOIN totals t ON g.game_id = t.game_id WHERE g.game_id IS NOT NULL"
+)
+TURNOVER_MARGIN_SQL = (
+    f"WITH games AS ({CURATED_GAMES_SQL}), plays AS ({CURATED_PLAYS_SQL}), t AS ("
+    "  SELECT p.possession_team_id AS loser, "
+    "  CASE WHEN p.possession_team_id = g.team1_id THEN g.team2_id ELSE g.team1_id END AS taker "
+    "  FROM plays p JOIN games g ON p.game_id = g.game_id "
+    "  WHERE p.is_turnover AND p.play_id IS NOT NULL AND p.possession_team_id IS NOT NULL "
+    "  AND g.team1_id IS NOT NULL AND g.team2_id IS NOT NULL AND g.team1_id <> g.team2_id "
+    "  AND p.possession_team_id IN (g.team1_id, g.team2_id)) "
+    "SELECT team_id, SUM(lost)::BIGINT AS lost, SUM(takeaways)::BIGINT AS takeaways, "
+    "(SUM(takeaways) - SUM(lost))::BIGINT AS margin FROM ("
+    "  SELECT loser AS team_id, 1 AS lost, 0 AS takeaways FROM t UNION ALL SELECT taker, 0, 1 FROM t"
+    ") GROUP BY team_id"
+)
+COMEBACK_WINS_SQL = (
+    f"WITH games AS ({CURATED_GAMES_SQL}), plays AS ({CURATED_PLAYS_SQL}) "
+    "SELECT g.game_id, g.winner_team, CAST(MAX(CASE WHEN g.team1_score > g.team2_score "
+    "THEN p.away_score - p.home_score ELSE p.home_score - p.away_score END) AS INTEGER) AS max_deficit "
+    "FROM games g JOIN plays p ON g.game_id = p.game_id "
+    "WHERE g.game_status = 'Final' AND g.season IS NOT NULL AND g.team1_id IS NOT NULL "
+    "AND g.team2_id IS NOT NULL AND g.team1_score IS NOT NULL AND g.team2_score IS NOT NULL "
+    "AND g.team1_score <> g.team2_score AND p.home_score IS NOT NULL AND p.away_score IS NOT NULL "
+    "GROUP BY g.game_id, g.winner_team HAVING max_deficit > 0"
+)
+TEAM_DIMENSION_SQL = _over_games(
+    "SELECT team_id, arg_max(name, k) AS team_name, arg_max(abbr, k) AS team_abbr, "
+    "COUNT(DISTINCT game_id)::BIGINT AS games, MIN(game_date) AS first_game_date, MAX(game_date) AS last_game_date "
+    "FROM (SELECT *, struct_pack(has_date := game_date IS NOT NULL, d := game_date, g := game_id) AS k FROM ("
+    "  SELECT team1_id AS team_id, team1_name AS name, team1_abbr AS abbr, game_id, game_date FROM games "
+    "  UNION ALL SELECT team2_id, team2_name, team2_abbr, game_id, game_date FROM games)) "
+    "WHERE team_id IS NOT NULL GROUP BY team_id"
+)

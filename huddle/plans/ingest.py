@@ -188,3 +188,26 @@ def ingest_feeds_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_feeds(
         spark, scoreboard_feed(spark, source_dir), summary_feed(spark, source_dir), root, DEFAULT_RUN_TS
     )
+
+
+# Reference SQL (DuckDB) for the fetch plan with the default parameters
+# (all dates, 20 games per response).
+
+PLAN_SUMMARY_FETCHES_SQL = """
+WITH r AS (SELECT DISTINCT feed_date, fetched_at, body FROM scoreboard_feed),
+e AS (SELECT feed_date, fetched_at,
+             CASE WHEN json_valid(body) THEN json_extract(body, '$.events[*]') END AS evs FROM r),
+x AS (SELECT feed_date, fetched_at, unnest(evs[1:20]) AS ev,
+             unnest(range(least(len(evs), 20))) AS position
+      FROM e WHERE len(evs) > 0)
+SELECT feed_date, fetched_at, CAST(position AS INTEGER) AS position,
+       json_extract_string(ev, '$.id') AS game_id
+FROM x WHERE json_extract_string(ev, '$.id') IS NOT NULL AND json_extract_string(ev, '$.id') <> ''
+"""
+
+MISSING_SUMMARIES_SQL = f"""
+WITH plan AS ({PLAN_SUMMARY_FETCHES_SQL})
+SELECT game_id, MIN(feed_date) AS first_feed_date FROM plan
+WHERE game_id NOT IN (SELECT game_id FROM summary_feed WHERE game_id IS NOT NULL)
+GROUP BY game_id
+"""
