@@ -96,23 +96,30 @@ def team_rank_by_wins_graph(games: DataFrame, damping: float = 0.85, tol: float
     shares = _cut(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
     has_out = _cut(out.select(F.col("src").alias("team_id")))
     ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
+    # Rank held by teams without out-edges is spread evenly; it is summed over
+    # the (team-sized) rank table inside the plan, so an iteration is one job.
+    everyone = Window.partitionBy()
     for i in range(max_iterations):
-        dangling = ranks.join(has_out, "team_id", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
+        marked = ranks.join(has_out.withColumn("_out", F.lit(True)), "team_id", "left")
         flow = shares.join(ranks.withColumnRenamed("team_id", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("share")).alias("inflow")
         )
-        base = (1.0 - damping) / n + damping * dangling / n
+        dangling = F.coalesce(F.sum(F.when(F.col("_out").isNull(), F.col("rank"))).over(everyone), F.lit(0.0))
         updated = _cut(
-            nodes.join(flow.withColumnRenamed("dst", "team_id"), "team_id", "left").select(
-                "team_id", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")
+            marked.join(flow.withColumnRenamed("dst", "team_id"), "team_id", "left").select(
+                "team_id",
+                (
+                    F.lit((1.0 - damping) / n)
+                    + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling / n)
+                ).alias("rank"),
+                F.col("rank").alias("_previous"),
             )
         )
-        delta = updated.alias("n").join(ranks.alias("o"), "team_id").agg(
-            F.sum(F.abs(F.col("n.rank") - F.col("o.rank")))
-        ).first()[0]
-        ranks = updated
-        if delta is not None and delta < tol:
-            break
+        ranks = updated.select("team_id", "rank")
+        if i % 5 == 4:
+            delta = updated.agg(F.sum(F.abs(F.col("rank") - F.col("_previous")))).first()[0]
+            if delta is not None and delta < tol:
+                break
     return ranks
 
 
