@@ -29,12 +29,26 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def spread_documents(files: DataFrame) -> DataFrame:
+    """Spread a document table over all cores when its scan has fewer splits.
+
+    JSON parsing is the heaviest step of curation and runs in the scan's
+    tasks. A small table stored in a few large row groups would parse on a
+    few cores only; it is then redistributed round-robin first. A large table
+    has far more splits than cores and is left as it is (no extra shuffle).
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def raw_game_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, RAW_GAME_FILES)
+    return spread_documents(read_table(spark, source_dir, RAW_GAME_FILES))
 
 
 def raw_play_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, RAW_PLAY_FILES)
+    return spread_documents(read_table(spark, source_dir, RAW_PLAY_FILES))
 
 
 def scoreboard_feed(spark: SparkSession, source_dir: str) -> DataFrame:
