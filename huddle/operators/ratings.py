@@ -21,6 +21,8 @@ only decides when to stop.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -123,9 +125,12 @@ def team_rank_by_wins_graph(games: DataFrame, damping: float = 0.85, tol: float
     return ranks
 
 
-def elo_ratings(games: DataFrame, k: float = 20.0, start: float = 1500.0,
-                max_rounds: int = 100_000) -> DataFrame:
-    """Elo ratings after all finished games, processed in (game_date, game_id) order."""
+def _elo_rounds(games: DataFrame, k: float, start: float, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+    """Run Elo over finished games in (game_date, game_id) order, in parallel rounds.
+
+    Returns the final state (team_id, games, done, rating) and the history of
+    every rating change (game_id, game_date, team_id, rating after the game).
+    """
     g = two_team_games(finished_games(games)).where(
         F.col("game_date").isNotNull() & F.col("game_id").isNotNull()
     )
@@ -149,6 +154,7 @@ def elo_ratings(games: DataFrame, k: float = 20.0, start: float = 1500.0,
         sides.groupBy("team_id").agg(F.count(F.lit(1)).alias("games"))
         .select("team_id", "games", F.lit(0).alias("done"), F.lit(start).alias("rating"))
     )
+    history = []
     processed = 0
     for _ in range(max_rounds):
         if processed >= total:
@@ -158,16 +164,20 @@ def elo_ratings(games: DataFrame, k: float = 20.0, start: float = 1500.0,
         ready = todo.join(a, ["team1_id", "i1"]).join(b, ["team2_id", "i2"])
         e1 = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("r2") - F.col("r1")) / 400.0))
         d = F.lit(k) * (F.col("s1") - e1)
-        moves = ready.select(
-            F.inline(
-                F.array(
-                    F.struct(F.col("team1_id").alias("team_id"), (F.col("r1") + d).alias("new_rating")),
-                    F.struct(F.col("team2_id").alias("team_id"), (F.col("r2") - d).alias("new_rating")),
-                )
+        moves = _cut(
+            ready.select(
+                "game_id", "game_date",
+                F.inline(
+                    F.array(
+                        F.struct(F.col("team1_id").alias("team_id"), (F.col("r1") + d).alias("new_rating")),
+                        F.struct(F.col("team2_id").alias("team_id"), (F.col("r2") - d).alias("new_rating")),
+                    )
+                ),
             )
         )
+        history.append(moves)
         state = _cut(
-            state.join(moves, "team_id", "left").select(
+            state.join(moves.select("team_id", "new_rating"), "team_id", "left").select(
                 "team_id", "games",
                 (F.col("done") + F.when(F.col("new_rating").isNotNull(), 1).otherwise(0)).alias("done"),
                 F.coalesce("new_rating", "rating").alias("rating"),
@@ -177,9 +187,30 @@ def elo_ratings(games: DataFrame, k: float = 20.0, start: float = 1500.0,
         if done_now == processed:
             raise RuntimeError("Elo rounds made no progress")
         processed = done_now
+    changes = reduce(DataFrame.unionByName, history) if history else todo.sparkSession.createDataFrame(
+        [], "game_id string, game_date timestamp, team_id string, new_rating double"
+    )
+    return state, changes
+
+
+def elo_ratings(games: DataFrame, k: float = 20.0, start: float = 1500.0,
+                max_rounds: int = 100_000) -> DataFrame:
+    """Elo ratings after all finished games, processed in (game_date, game_id) order."""
+    state, _ = _elo_rounds(games, k, start, max_rounds)
     return state.select("team_id", "rating", F.col("games").cast("bigint").alias("games"))
 
 
+def team_elo_history(games: DataFrame, k: float = 20.0, start: float = 1500.0,
+                     max_rounds: int = 100_000) -> DataFrame:
+    """Each team's Elo rating after each of its finished games, with its game count so far."""
+    _, changes = _elo_rounds(games, k, start, max_rounds)
+    w = Window.partitionBy("team_id").orderBy("game_date", "game_id")
+    return changes.select(
+        "team_id", "game_id", "game_date", F.col("new_rating").alias("rating"),
+        F.row_number().over(w).cast("bigint").alias("games_played"),
+    )
+
+
 def team_strength_model(games: DataFrame, tol: float = 1e-12, max_iterations: int = 100) -> DataFrame:
     """Bradley-Terry strengths of teams over decided finished games, with a unit prior.
 
@@ -263,6 +294,11 @@ def elo_ratings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return elo_ratings(curated_games(spark, source_dir))
 
 
+def team_elo_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    return team_elo_history(curated_games(spark, source_dir))
+
+
 def team_strength_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
     return team_strength_model(curated_games(spark, source_dir))

@@ -109,6 +109,28 @@ def test_elo_equals_sequential_updates(games):
     assert sum(v[0] for v in got.values()) == pytest.approx(1500.0 * len(got))
 
 
+def test_elo_history_follows_each_game(games):
+    rating = defaultdict(lambda: 1500.0)
+    after = {}
+    for t1, t2, s1, s2, gid in _finished_pairs_with_ids(games):
+        e1 = 1.0 / (1.0 + 10 ** ((rating[t2] - rating[t1]) / 400.0))
+        d = 20.0 * ((1.0 if s1 > s2 else (0.0 if s1 < s2 else 0.5)) - e1)
+        rating[t1] += d
+        rating[t2] -= d
+        after[(t1, gid)], after[(t2, gid)] = rating[t1], rating[t2]
+    got = {(r.team_id, r.game_id): r.rating for r in ratings.team_elo_history(games).collect()}
+    assert set(got) == set(after)
+    for key, value in after.items():
+        assert got[key] == pytest.approx(value, abs=1e-9)
+
+
+def _finished_pairs_with_ids(games):
+    g = two_team_games(finished_games(games)).where("game_date IS NOT NULL AND game_id IS NOT NULL")
+    return g.orderBy("game_date", "game_id").select(
+        "team1_id", "team2_id", "team1_score", "team2_score", "game_id"
+    ).collect()
+
+
 def test_pagerank_matches_dense_power_iteration(games):
     pairs = _finished_pairs(games)
     nodes = sorted({t for p in pairs for t in p[:2]})
