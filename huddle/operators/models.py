@@ -8,6 +8,9 @@ Spark ML pipelines; fitted pipelines are saved so new plays can be scored.
   won" on the game state at each play: score margin, time elapsed and their
   interaction, down, distance, field position and possession. Missing values
   are replaced by neutral defaults with a flag per feature, never dropped.
+* ``win_probability_timeline``: the same model fitted on every decided
+  finished game and applied to every play of every game, with the swing of
+  the probability from one play to the next.
 * ``play_class_from_text``: multinomial logistic regression on TF-IDF of the
   words and word pairs of the play description, predicting the simplified
   play class; it fills the class of plays whose type is missing.
@@ -27,7 +30,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.operators.play_analytics import clock_seconds
@@ -56,13 +59,8 @@ WIN_FEATURES = (
 )
 
 
-def win_examples(games: DataFrame, plays: DataFrame) -> DataFrame:
-    """Plays of decided finished games with state features and the home-win label."""
-    g = finished_games(games).where(F.col("team1_score") != F.col("team2_score")).select(
-        "game_id", "team1_id", (F.col("team1_score") > F.col("team2_score")).cast("double").alias("label")
-    )
-    p = plays.where(F.col("play_id").isNotNull() & F.col("game_id").isNotNull())
-    j = p.join(g, "game_id")
+def _state_columns(j: DataFrame) -> DataFrame:
+    """Feature columns of the game state after each play (plays joined to team1_id, label)."""
     remaining = clock_seconds(F.col("clock"))
     elapsed = F.when(
         F.col("period").between(1, 5) & remaining.isNotNull(),
@@ -70,7 +68,7 @@ def win_examples(games: DataFrame, plays: DataFrame) -> DataFrame:
     ).when(F.col("period").isNotNull(), F.least((F.col("period") - 0.5) / 4.0, F.lit(1.0)))
     margin = F.col("home_score") - F.col("away_score")
     j = j.select(
-        "game_id", "play_id", "label",
+        "game_id", "play_id", "play_sequence", "label",
         *_filled(margin, 0.0, "margin"),
         *_filled(elapsed, 0.5, "elapsed"),
         *_filled(F.col("start_down"), 1.0, "down"),
@@ -82,6 +80,15 @@ def win_examples(games: DataFrame, plays: DataFrame) -> DataFrame:
     return j.withColumn("margin_x_elapsed", F.col("margin") * F.col("elapsed"))
 
 
+def win_examples(games: DataFrame, plays: DataFrame) -> DataFrame:
+    """Plays of decided finished games with state features and the home-win label."""
+    g = finished_games(games).where(F.col("team1_score") != F.col("team2_score")).select(
+        "game_id", "team1_id", (F.col("team1_score") > F.col("team2_score")).cast("double").alias("label")
+    )
+    p = plays.where(F.col("play_id").isNotNull() & F.col("game_id").isNotNull())
+    return _state_columns(p.join(g, "game_id"))
+
+
 def fit_win_model(train: DataFrame) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(WIN_FEATURES), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=200)
@@ -101,6 +108,35 @@ def win_probability_model(games: DataFrame, plays: DataFrame, model_path: str |
     )
 
 
+def state_features(games: DataFrame, plays: DataFrame) -> DataFrame:
+    """State features of every play of every game with an id (finished or not, no label)."""
+    g = games.where(F.col("game_id").isNotNull()).select(
+        "game_id", "team1_id", F.lit(None).cast("double").alias("label")
+    )
+    p = plays.where(F.col("play_id").isNotNull() & F.col("game_id").isNotNull())
+    return _state_columns(p.join(g, "game_id"))
+
+
+def win_probability_timeline(games: DataFrame, plays: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Home-win probability after every play of every game, and its swing from the previous play.
+
+    The model is fitted on all decided finished games and applied to the plays
+    of every game with an id, finished or not.
+    """
+    model = fit_win_model(win_examples(games, plays))
+    if model_path:
+        model.write().overwrite().save(model_path)
+    scored = model.transform(state_features(games, plays)).select(
+        "game_id", "play_id", "play_sequence", vector_to_array("probability")[1].alias("home_win_prob")
+    )
+    w = Window.partitionBy("game_id").orderBy(
+        F.col("play_sequence").asc_nulls_last(), F.col("play_id").asc_nulls_last()
+    )
+    return scored.withColumn(
+        "swing", F.col("home_win_prob") - F.lag("home_win_prob").over(w)
+    )
+
+
 def fit_play_classifier(train: DataFrame) -> PipelineModel:
     stages = [
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
@@ -140,6 +176,14 @@ def win_probability_model_job(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def win_probability_timeline_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    root = fresh_root(spark, "win-timeline")
+    return win_probability_timeline(
+        curated_games(spark, source_dir), curated_plays(spark, source_dir), f"{root}/model"
+    )
+
+
 def play_class_from_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
     root = fresh_root(spark, "play-class")

@@ -36,3 +36,15 @@ def test_play_class_accuracy(spark, sf001, tmp_path):
     assert set(r[0] for r in pred.select("predicted_class").distinct().collect()) <= {
         "Pass", "Run", "Punt", "Field Goal", "Other"
     }
+
+
+def test_win_probability_timeline_covers_every_play(spark, sf001):
+    games, plays = curated_games(spark, sf001), curated_plays(spark, sf001)
+    timeline = models.win_probability_timeline(games, plays)
+    known = games.where("game_id IS NOT NULL").select("game_id")
+    expected = plays.where("play_id IS NOT NULL AND game_id IS NOT NULL").join(known, "game_id").count()
+    r = timeline.agg(F.count("*").alias("n"), F.min("home_win_prob").alias("lo"),
+                     F.max("home_win_prob").alias("hi")).first()
+    assert r.n == expected and 0.0 <= r.lo and r.hi <= 1.0
+    first_swings = timeline.where("swing IS NULL").select("game_id").distinct().count()
+    assert first_swings == timeline.select("game_id").distinct().count()
