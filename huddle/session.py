@@ -46,10 +46,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_root(spark: SparkSession, label: str) -> str:
     """A new, unused folder for one job run's files."""
     return f"{shared_dir(spark)}/{RUNS_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def fresh_database(spark: SparkSession, label: str) -> str:
-    """A new catalog database name for one job run."""
-    name = f"{label}_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
-    return name

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from huddle.operators import ratings, sketches
 from huddle.operators.team_analytics import finished_games, two_team_games
