@@ -200,7 +200,7 @@ e AS (SELECT feed_date, fetched_at,
 x AS (SELECT feed_date, fetched_at, unnest(evs[1:20]) AS ev,
              unnest(range(least(len(evs), 20))) AS position
       FROM e WHERE len(evs) > 0)
-SELECT feed_date, fetched_at, CAST(position AS INTEGER) AS position,
+SELECT feed_date, timezone('UTC', fetched_at) AS fetched_at, CAST(position AS INTEGER) AS position,
        json_extract_string(ev, '$.id') AS game_id
 FROM x WHERE json_extract_string(ev, '$.id') IS NOT NULL AND json_extract_string(ev, '$.id') <> ''
 """
