@@ -248,7 +248,7 @@ def _sql_str(j: str, path: str) -> str:
     return f"json_extract_string({j}, '{path}')"
 
 
-CURATED_GAMES_SQL = f"""
+GAME_CANDIDATES_SQL = f"""
 WITH docs AS (
   SELECT path, {_SQL_STAMP} AS stamp,
          CASE WHEN json_valid(body) THEN json_extract(body, '$.scoreboard_response.events[*]') END AS evs
@@ -274,7 +274,12 @@ WITH docs AS (
     {_sql_int(_sql_str('e', '$.competitions[0].competitors[1].score'))} AS team2_score,
     {_sql_str('e', '$.status.type.description')} AS game_status
   FROM events
-), latest AS (
+)
+SELECT * FROM candidates
+"""
+
+CURATED_GAMES_SQL = f"""
+WITH candidates AS ({GAME_CANDIDATES_SQL}), latest AS (
   SELECT * FROM candidates
   QUALIFY row_number() OVER (PARTITION BY game_id
     ORDER BY stamp DESC NULLS LAST, event_pos DESC NULLS LAST, path DESC NULLS LAST) = 1
@@ -287,7 +292,7 @@ SELECT game_id, game_date, season, week, team1_id, team1_name, team1_abbr, team1
 FROM latest
 """
 
-CURATED_PLAYS_SQL = f"""
+PLAY_CANDIDATES_SQL = f"""
 WITH docs AS (
   SELECT path, {_SQL_STAMP} AS stamp,
          CASE WHEN json_valid(body) THEN {_sql_str('body', '$.header.id')} END AS game_id,
@@ -329,7 +334,12 @@ WITH docs AS (
     {_sql_bool(_sql_str('p', '$.isTurnover'))} AS is_turnover,
     {_sql_ts(_sql_str('p', '$.wallclock'))} AS wallclock
   FROM plays
-), latest AS (
+)
+SELECT * FROM candidates
+"""
+
+CURATED_PLAYS_SQL = f"""
+WITH candidates AS ({PLAY_CANDIDATES_SQL}), latest AS (
   SELECT * FROM candidates
   QUALIFY row_number() OVER (PARTITION BY game_id, play_id
     ORDER BY stamp DESC NULLS LAST, drive_pos DESC NULLS LAST, play_pos DESC NULLS LAST,
