@@ -248,7 +248,7 @@ def _sql_str(j: str, path: str) -> str:
     return f"json_extract_string({j}, '{path}')"
 
 
-GAME_CANDIDATES_SQL = f"""
+GAME_EVENTS_SQL = f"""
 WITH docs AS (
   SELECT path, {_SQL_STAMP} AS stamp,
          CASE WHEN json_valid(body) THEN json_extract(body, '$.scoreboard_response.events[*]') END AS evs
@@ -258,7 +258,12 @@ WITH docs AS (
          unnest(CASE WHEN len(evs) > 0 THEN evs ELSE [NULL::JSON] END) AS e,
          unnest(CASE WHEN len(evs) > 0 THEN range(len(evs)) ELSE [NULL::BIGINT] END) AS event_pos
   FROM docs
-), candidates AS (
+)
+SELECT * FROM events
+"""
+
+GAME_CANDIDATES_SQL = f"""
+WITH events AS ({GAME_EVENTS_SQL}), candidates AS (
   SELECT path, stamp, event_pos,
     {_sql_str('e', '$.id')} AS game_id,
     {_sql_ts(_sql_str('e', '$.date'))} AS game_date,
@@ -292,7 +297,7 @@ SELECT game_id, game_date, season, week, team1_id, team1_name, team1_abbr, team1
 FROM latest
 """
 
-PLAY_CANDIDATES_SQL = f"""
+PLAY_ROWS_SQL = f"""
 WITH docs AS (
   SELECT path, {_SQL_STAMP} AS stamp,
          CASE WHEN json_valid(body) THEN {_sql_str('body', '$.header.id')} END AS game_id,
@@ -312,7 +317,12 @@ WITH docs AS (
          unnest(CASE WHEN len(pl) > 0 THEN pl ELSE [NULL::JSON] END) AS p,
          unnest(CASE WHEN len(pl) > 0 THEN range(len(pl)) ELSE [NULL::BIGINT] END) AS play_pos
   FROM drive_plays
-), candidates AS (
+)
+SELECT * FROM plays
+"""
+
+PLAY_CANDIDATES_SQL = f"""
+WITH plays AS ({PLAY_ROWS_SQL}), candidates AS (
   SELECT path, stamp, drive_pos, play_pos, game_id, drive_id,
     {_sql_str('p', '$.id')} AS play_id,
     {_sql_str('p', '$.text')} AS play_text,
