@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.operators.curate import CURATED_PLAYS_SQL
-from huddle.plans.inputs import curated_plays
+from huddle.plans.inputs import curated_games, curated_plays
 
 
 def game_order() -> list[Column]:
@@ -59,7 +59,8 @@ def drive_outcomes(plays: DataFrame) -> DataFrame:
     'touchdown' (6+ points on a scoring play), 'field_goal' (3), 'safety' (2),
     'turnover', 'punt' (last play is a punt), 'downs' (last play started on
     4th down), 'end_of_game' (last drive of the game), 'end_of_half' (last
-    drive of the second period), else 'other'.
+    drive of the second period), else 'other'. The drive belongs to the team
+    in possession on its first play.
     """
     p = plays.where(
         F.col("game_id").isNotNull() & F.col("drive_id").isNotNull() & F.col("play_id").isNotNull()
@@ -82,6 +83,7 @@ def drive_outcomes(plays: DataFrame) -> DataFrame:
         F.max_by(
             F.struct("play_type_simple", "start_down", "period"), F.col("_pos")
         ).alias("_last"),
+        F.min_by("possession_team_id", F.col("_pos")).alias("possession_team_id"),
     )
     per_game = Window.partitionBy("game_id")
     drives = drives.withColumn("_game_last", F.max("_last_pos").over(per_game))
@@ -101,11 +103,43 @@ def drive_outcomes(plays: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     return drives.select(
-        "game_id", "drive_id", "plays", "first_sequence", "last_sequence",
+        "game_id", "drive_id", "possession_team_id", "plays", "first_sequence", "last_sequence",
         outcome.alias("outcome"), "points",
     )
 
 
+def drive_efficiency(games: DataFrame, plays: DataFrame) -> DataFrame:
+    """Drives, scoring drives, points per drive and outcome counts per (season, team).
+
+    Drives come from ``drive_outcomes``; each is joined to its game's season
+    (one row per game, so the join is many-to-one on game id).
+    """
+    drives = drive_outcomes(plays).where(F.col("possession_team_id").isNotNull())
+    seasons = games.where(F.col("game_id").isNotNull() & F.col("season").isNotNull()).select(
+        "game_id", "season"
+    )
+    j = drives.join(seasons, "game_id")
+
+    def n(outcome: str) -> Column:
+        return F.count(F.when(F.col("outcome") == outcome, 1))
+
+    agg = j.groupBy("season", F.col("possession_team_id").alias("team_id")).agg(
+        F.count(F.lit(1)).alias("drives"),
+        F.count(F.when(F.col("points") > 0, 1)).alias("scoring_drives"),
+        F.sum("points").cast("bigint").alias("points"),
+        n("touchdown").alias("touchdowns"),
+        n("field_goal").alias("field_goals"),
+        n("turnover").alias("turnovers"),
+        n("punt").alias("punts"),
+    )
+    return agg.select(
+        "season", "team_id", "drives", "scoring_drives", "points",
+        (F.col("points") / F.col("drives")).alias("points_per_drive"),
+        (F.col("scoring_drives") / F.col("drives")).alias("scoring_share"),
+        "touchdowns", "field_goals", "turnovers", "punts",
+    )
+
+
 def scoring_timeline(plays: DataFrame) -> DataFrame:
     """Every scoring play with the score after it and its rank inside the game."""
     p = plays.where(
@@ -306,6 +340,10 @@ def drive_outcomes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return drive_outcomes(curated_plays(spark, source_dir))
 
 
+def drive_efficiency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return drive_efficiency(curated_games(spark, source_dir), curated_plays(spark, source_dir))
+
+
 def scoring_timeline_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring_timeline(curated_plays(spark, source_dir))
 
