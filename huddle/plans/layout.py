@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators.curate import curate_games
+from huddle.operators.curate import CURATED_GAMES_SQL, CURATED_PLAYS_SQL, curate_games
 from huddle.plans.curation import build_curated_root
 from huddle.session import configure
 from huddle.sources.curated import read_games, read_plays
@@ -77,3 +77,10 @@ def relayout_plays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     current = read_plays(spark, root).checkpoint(eager=True)
     out = relayout_plays(spark, current, join(root, CURATED_PLAYS))
     return out.select("game_id", "play_id", "dt", "play_sequence", "momentum_score")
+
+
+# Reference SQL (DuckDB): the rows both jobs must leave in storage.
+
+BACKFILL_GAME_DAYS_SQL = f"SELECT game_id, game_date, dt, winner_team FROM ({CURATED_GAMES_SQL})"
+
+RELAYOUT_PLAYS_SQL = f"SELECT game_id, play_id, dt, play_sequence, momentum_score FROM ({CURATED_PLAYS_SQL})"

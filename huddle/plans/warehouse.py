@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.plans.catalog import create_database, database_for
+from huddle.operators.curate import CURATED_GAMES_SQL, CURATED_PLAYS_SQL
 from huddle.plans.curation import build_curated_root
 from huddle.session import configure
 from huddle.sources.curated import read_games, read_plays
@@ -138,3 +139,16 @@ def load_fact_plays_partitioned_job(spark: SparkSession, source_dir: str) -> Dat
     root, db = _warehouse_root(spark, source_dir, "fact-plays")
     load_fact_plays_partitioned(spark, db, read_plays(spark, root))
     return load_fact_plays_partitioned(spark, db, read_plays(spark, root))
+
+
+# Reference SQL (DuckDB): the counts after a load, and the filled fact_plays rows.
+
+LOAD_WAREHOUSE_SQL = (
+    f"SELECT (SELECT COUNT(*) FROM ({CURATED_GAMES_SQL}))::BIGINT AS fact_games_rows, "
+    f"(SELECT COUNT(*) FROM ({CURATED_PLAYS_SQL}))::BIGINT AS stg_fact_plays_rows, "
+    f"(SELECT COUNT(*) FROM ({CURATED_PLAYS_SQL}))::BIGINT AS fact_plays_loaded_rows"
+)
+
+LOAD_FACT_PLAYS_PARTITIONED_SQL = (
+    f"SELECT game_id, {', '.join(STG_PLAY_COLUMNS)}, dt FROM ({CURATED_PLAYS_SQL})"
+)
