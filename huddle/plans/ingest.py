@@ -211,3 +211,15 @@ SELECT game_id, MIN(feed_date) AS first_feed_date FROM plan
 WHERE game_id NOT IN (SELECT game_id FROM summary_feed WHERE game_id IS NOT NULL)
 GROUP BY game_id
 """
+
+INGEST_FEEDS_SQL = """
+WITH r AS (SELECT DISTINCT feed_date, fetched_at, body FROM scoreboard_feed),
+e AS (SELECT feed_date, fetched_at,
+             CASE WHEN json_valid(body) THEN json_extract(body, '$.events[*]') END AS evs FROM r),
+k AS (SELECT *, list_filter(list_transform(COALESCE(evs, [])[1:20], lambda x: json_extract_string(x, '$.id')),
+                            lambda i: i IS NOT NULL AND i <> '') AS ids FROM e)
+SELECT feed_date, timezone('UTC', fetched_at) AS fetched_at, '' AS date_range_used,
+       CAST(COALESCE(len(evs), 0) AS INTEGER) AS games_found, CAST(len(ids) AS INTEGER) AS games_saved,
+       ids AS game_ids
+FROM k
+"""
