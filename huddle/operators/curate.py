@@ -248,11 +248,13 @@ def _sql_str(j: str, path: str) -> str:
     return f"json_extract_string({j}, '{path}')"
 
 
-GAME_EVENTS_SQL = f"""
+def game_events_sql(source: str, events_path: str, stamp: str, path: str) -> str:
+    """DuckDB SQL: one row per event (NULL event for a document without any) of ``source``."""
+    return f"""
 WITH docs AS (
-  SELECT path, {_SQL_STAMP} AS stamp,
-         CASE WHEN json_valid(body) THEN json_extract(body, '$.scoreboard_response.events[*]') END AS evs
-  FROM raw_game_files
+  SELECT {path} AS path, {stamp} AS stamp,
+         CASE WHEN json_valid(body) THEN json_extract(body, '{events_path}') END AS evs
+  FROM {source}
 ), events AS (
   SELECT path, stamp,
          unnest(CASE WHEN len(evs) > 0 THEN evs ELSE [NULL::JSON] END) AS e,
@@ -262,8 +264,14 @@ WITH docs AS (
 SELECT * FROM events
 """
 
-GAME_CANDIDATES_SQL = f"""
-WITH events AS ({GAME_EVENTS_SQL}), candidates AS (
+
+GAME_EVENTS_SQL = game_events_sql("raw_game_files", "$.scoreboard_response.events[*]", _SQL_STAMP, "path")
+
+
+def game_candidates_sql(events_sql: str) -> str:
+    """DuckDB SQL: typed game candidates of the events of ``events_sql``."""
+    return f"""
+WITH events AS ({events_sql}), candidates AS (
   SELECT path, stamp, event_pos,
     {_sql_str('e', '$.id')} AS game_id,
     {_sql_ts(_sql_str('e', '$.date'))} AS game_date,
@@ -283,6 +291,9 @@ WITH events AS ({GAME_EVENTS_SQL}), candidates AS (
 SELECT * FROM candidates
 """
 
+
+GAME_CANDIDATES_SQL = game_candidates_sql(GAME_EVENTS_SQL)
+
 CURATED_GAMES_SQL = f"""
 WITH candidates AS ({GAME_CANDIDATES_SQL}), latest AS (
   SELECT * FROM candidates
