@@ -34,9 +34,8 @@ BANDS = 32
 BAND_VALUES = 5
 HASHED_WORDS = 500_000
 ELEMENTS_AT_ONCE = 150_000
-# In a bucket with at most this many classes left, all are compared at once.
-SMALL_BUCKET = 12
-LEADERS = 8
+# Leaders of a bucket that meet the others at the same time.
+LEADERS = 64
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -233,15 +232,18 @@ def linked_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int)
             named = members.join(roots, members.set_key == roots.node, "left").select(
                 "bucket", "set_key", "n_shingles", F.coalesce("root", "set_key").alias("root")
             )
-        mixed_buckets = named.groupBy("bucket").agg(F.count("*").alias("left"), F.min("root").alias("low"), F.max("root").alias("high"))
-        named = stored(named.join(mixed_buckets.where("low != high").select("bucket", "left"), "bucket"), "buckets")
+        # Buckets with several groups; in each, all but the largest group's classes have to meet the others.
+        groups = named.groupBy("bucket", "root").agg(F.count("*").alias("many")).groupBy("bucket").agg(
+            F.count("*").alias("groups"), F.max(F.struct("many", "root")).root.alias("largest")
+        )
+        named = stored(named.join(groups.where("groups > 1").select("bucket", "largest"), "bucket"), "buckets")
         if named.isEmpty():
             return roots
-        # A small bucket has all its members as leaders, a large one a few, each the least of its share.
-        share = F.when(F.col("left") <= (SMALL_BUCKET if leaders > 1 else 0), F.xxhash64("set_key")).otherwise(
-            F.pmod(F.xxhash64("set_key"), F.lit(leaders))
+        # One leader at first, which joins most copies; then several, each the least of its share.
+        waiting = named if roots is None else named.where("root != largest")
+        least = waiting.groupBy("bucket", F.pmod(F.xxhash64("set_key"), F.lit(leaders)).alias("share")).agg(
+            F.min(F.struct("set_key", "n_shingles", "root")).alias("leader")
         )
-        least = named.groupBy("bucket", share.alias("share")).agg(F.min(F.struct("set_key", "n_shingles", "root")).alias("leader"))
         least = least.select("bucket", "leader.*").toDF("bucket", "leader", "leader_size", "leader_root")
         close = 100 * F.least("n_shingles", "leader_size") >= percent * F.greatest("n_shingles", "leader_size")
         pairs = named.join(least, "bucket").where((F.col("root") != F.col("leader_root")) & close)
