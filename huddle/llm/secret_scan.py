@@ -237,6 +237,6 @@ def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials in every document: counts by kind, all spans, and a digest of those of the main kinds."""
     found = secret_spans(table(spark, source_dir, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in BASE_RULES]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s.kind.isin(*BASE_RULES))
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, BASE_RULES), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

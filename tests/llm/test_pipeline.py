@@ -1,0 +1,13 @@
+import corpus_pipeline
+
+
+def test_all_stages(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    left = docs.count()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = corpus_pipeline.stored(stage(spark, docs, sf001), "stage")
+        assert after.columns == docs.columns and after.count() <= left
+        docs, left = after, after.count()
+    assert left > 500
+    pieces = corpus_pipeline.packed(spark, docs, sf001)
+    assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
