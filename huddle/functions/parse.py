@@ -33,7 +33,9 @@ def to_int(c: Column | str) -> Column:
     '31', 31, ' 31 ' and '31.9' give 31; '-3.5' gives -3; '--', 'n/a', '' and
     values outside the int range give NULL.
     """
-    return _col(c).try_cast("decimal(38,6)").try_cast("int")
+    # A plain fraction is cut off as text, since a decimal of fewer places would round it.
+    whole = F.regexp_replace(_col(c).cast("string"), r"^(\s*[+-]?\d+)\.\d*(\s*)$", "$1$2")
+    return whole.try_cast("decimal(38,6)").try_cast("int")
 
 
 def to_bool(c: Column | str) -> Column:

@@ -325,7 +325,7 @@ def play_sequence_gaps(plays: DataFrame) -> DataFrame:
     )
     return g.withColumn(
         "missing",
-        (F.col("max_sequence") - F.col("min_sequence") + 1 - F.col("distinct_sequences")).cast("bigint"),
+        F.col("max_sequence").cast("bigint") - F.col("min_sequence") + 1 - F.col("distinct_sequences"),
     )
 
 

@@ -23,6 +23,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,8 +33,6 @@ from huddle.operators.team_analytics import finished_games, two_team_games
 from huddle.plans.inputs import curated_games
 from huddle.session import configure
 
-MAX_ITERATIONS = 500
-
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise iteration state in the checkpoint folder and cut its lineage."""
@@ -46,11 +46,11 @@ def team_edges(games: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def schedule_components(games: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def schedule_components(games: DataFrame) -> DataFrame:
     """Connected components of the schedule graph; the id is the smallest team id."""
     edges = _cut(team_edges(games))
     labels = _cut(edges.select(F.col("a").alias("team_id")).distinct().withColumn("component_id", F.col("team_id")))
-    for _ in range(max_iterations):
+    while True:
         offered = edges.join(labels, edges.a == labels.team_id).select(
             F.col("b").alias("team_id"), F.col("component_id")
         )
@@ -80,8 +80,7 @@ def win_edges(games: DataFrame) -> DataFrame:
     return e.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def team_rank_by_wins_graph(games: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                            max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def team_rank_by_wins_graph(games: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank of teams in the graph of wins (each loss sends weight to the winner)."""
     g = two_team_games(finished_games(games))
     nodes = _cut(
@@ -101,7 +100,7 @@ def team_rank_by_wins_graph(games: DataFrame, damping: float = 0.85, tol: float
     # Rank held by teams without out-edges is spread evenly; it is summed over
     # the (team-sized) rank table inside the plan, so an iteration is one job.
     everyone = Window.partitionBy()
-    for i in range(max_iterations):
+    for i in count():
         marked = ranks.join(has_out.withColumn("_out", F.lit(True)), "team_id", "left")
         flow = shares.join(ranks.withColumnRenamed("team_id", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("share")).alias("inflow")
@@ -125,7 +124,7 @@ def team_rank_by_wins_graph(games: DataFrame, damping: float = 0.85, tol: float
     return ranks
 
 
-def _elo_rounds(games: DataFrame, k: float, start: float, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+def _elo_rounds(games: DataFrame, k: float, start: float) -> tuple[DataFrame, DataFrame]:
     """Run Elo over finished games in (game_date, game_id) order, in parallel rounds.
 
     Returns the final state (team_id, games, done, rating) and the history of
@@ -156,9 +155,7 @@ def _elo_rounds(games: DataFrame, k: float, start: float, max_rounds: int) -> tu
     )
     history = []
     processed = 0
-    for _ in range(max_rounds):
-        if processed >= total:
-            break
+    while processed < total:
         a = state.select(F.col("team_id").alias("team1_id"), F.col("done").alias("i1"), F.col("rating").alias("r1"))
         b = state.select(F.col("team_id").alias("team2_id"), F.col("done").alias("i2"), F.col("rating").alias("r2"))
         ready = todo.join(a, ["team1_id", "i1"]).join(b, ["team2_id", "i2"])
@@ -193,17 +190,15 @@ def _elo_rounds(games: DataFrame, k: float, start: float, max_rounds: int) -> tu
     return state, changes
 
 
-def elo_ratings(games: DataFrame, k: float = 20.0, start: float = 1500.0,
-                max_rounds: int = 100_000) -> DataFrame:
+def elo_ratings(games: DataFrame, k: float = 20.0, start: float = 1500.0) -> DataFrame:
     """Elo ratings after all finished games, processed in (game_date, game_id) order."""
-    state, _ = _elo_rounds(games, k, start, max_rounds)
+    state, _ = _elo_rounds(games, k, start)
     return state.select("team_id", "rating", F.col("games").cast("bigint").alias("games"))
 
 
-def team_elo_history(games: DataFrame, k: float = 20.0, start: float = 1500.0,
-                     max_rounds: int = 100_000) -> DataFrame:
+def team_elo_history(games: DataFrame, k: float = 20.0, start: float = 1500.0) -> DataFrame:
     """Each team's Elo rating after each of its finished games, with its game count so far."""
-    _, changes = _elo_rounds(games, k, start, max_rounds)
+    _, changes = _elo_rounds(games, k, start)
     w = Window.partitionBy("team_id").orderBy("game_date", "game_id")
     return changes.select(
         "team_id", "game_id", "game_date", F.col("new_rating").alias("rating"),

@@ -141,6 +141,22 @@ def load_fact_plays_partitioned_job(spark: SparkSession, source_dir: str) -> Dat
     return load_fact_plays_partitioned(spark, db, read_plays(spark, root))
 
 
+def preview_fact_games_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Any ten rows of the games fact table after a load."""
+    return _loaded_table(spark, source_dir, "fact_games").limit(10)
+
+
+def preview_fact_plays_loaded_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Any ten rows of the loaded plays fact table after a load."""
+    return _loaded_table(spark, source_dir, "fact_plays_loaded").limit(10)
+
+
+def _loaded_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    root, db = _warehouse_root(spark, source_dir, "warehouse-preview")
+    load_warehouse(spark, db, read_games(spark, root), read_plays(spark, root))
+    return spark.table(f"{db}.{name}")
+
+
 # Reference SQL (DuckDB): the counts after a load, and the filled fact_plays rows.
 
 LOAD_WAREHOUSE_SQL = (

@@ -96,13 +96,9 @@ def read_documents(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     """Landed documents of ``folder`` as (path, body); path = prefix/<file name>."""
     if not exists(spark, folder):
         return spark.createDataFrame([], "path string, body string")
-    raw = (
-        spark.read.schema("value string, file string")
-        .option("wholetext", "true")
-        .text(folder)
-    )
+    raw = spark.read.schema("value string, file string").text(folder, wholetext=True)
     # The text writer ends each document with a newline; drop it again.
-    body = F.regexp_replace("value", r"\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     return raw.select(F.concat(F.lit(prefix.rstrip("/") + "/"), F.col("file")).alias("path"), body.alias("body"))
 
 

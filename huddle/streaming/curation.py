@@ -74,12 +74,12 @@ def _ensure_table(spark: SparkSession, path: str, ddl: str, partitions: list[str
         spark.createDataFrame([], ddl).write.mode("overwrite").partitionBy(*partitions).parquet(path)
 
 
-def _read_files(spark: SparkSession, input_dir: str, schema: str, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(input_dir)
-    )
+def _read_files(spark: SparkSession, input_dir: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """New files as a stream; a batch takes all that wait unless the caller sets a limit."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(input_dir)
 
 
 def _run(stream: DataFrame, batch_fn, checkpoint_dir: str) -> StreamingQuery:
@@ -122,7 +122,7 @@ def quarantine_invalid(files: DataFrame, dataset: str, folder: str, epoch_id: in
     )
 
 
-def stream_curate_plays(spark: SparkSession, input_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_curate_plays(spark: SparkSession, input_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``root/plays`` equal to the curated plays of every file landed in ``input_dir``."""
     configure(spark)
     table = join(root, "plays")
@@ -139,7 +139,7 @@ def read_plays_state(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(PLAYS_STATE_SCHEMA).parquet(table)
 
 
-def stream_curate_games(spark: SparkSession, input_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_curate_games(spark: SparkSession, input_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``root/games`` equal to the curated games of every scoreboard landed in ``input_dir``."""
     configure(spark)
     table = join(root, "games")
@@ -198,7 +198,7 @@ def latest_scores(responses: DataFrame) -> DataFrame:
     )
 
 
-def stream_live_scores(spark: SparkSession, input_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_live_scores(spark: SparkSession, input_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Latest known running score per game from a stream of summary responses."""
     configure(spark)
     table = join(root, "live_scores")
@@ -241,7 +241,7 @@ def _first_seen_order():
             F.col("play_pos").desc_nulls_last()]
 
 
-def stream_scoring_alerts(spark: SparkSession, input_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_scoring_alerts(spark: SparkSession, input_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """One alert per scoring play, the first time it is seen; delivered once per play."""
     configure(spark)
     table = join(root, "alerts")
@@ -279,7 +279,7 @@ def quarter_hour_counts(plays: DataFrame) -> DataFrame:
 
 
 def stream_plays_per_quarter_hour(spark: SparkSession, input_dir: str, root: str,
-                                  files_per_batch: int = 1) -> DataFrame:
+                                  files_per_batch: int | None = None) -> DataFrame:
     """Plays per game and 15-minute window, kept current as (late) summary files land.
 
     Each batch merges its plays into the plays state, then recounts the

@@ -48,3 +48,8 @@ def test_play_classes(spark):
              "Field Goal Good": "Field Goal", None: "Other"}
     for raw, want in cases.items():
         assert one(spark, play_type_simple, raw) == want, raw
+
+
+def test_fractions_are_cut_not_rounded(spark):
+    rows = spark.createDataFrame([("6.9999999", 6), ("-3.99999999", -3), (" 31.9 ", 31), (".5", 0), ("1e3", 1000), ("--", None)], "x string, want int")
+    assert all(r.got == r.want for r in rows.withColumn("got", to_int("x")).collect())
