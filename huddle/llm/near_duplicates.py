@@ -3,11 +3,15 @@
 1. Documents with equal shingle sets form a class; from here on a class counts once.
 2. A SuperMinHash signature of each set is cut into bands. Classes that agree in
    a band share a bucket.
-3. In every bucket each class is compared with one leader, on the full sets, and
-   union-find joins what is similar. A leader that has met all others leaves its
-   bucket. This repeats until no bucket holds classes of different groups, so
-   every pair in a bucket is either compared or already connected, however
-   large the bucket is, and a group of copies never expands into all its pairs.
+3. In every bucket each class is compared with a few leaders, on the full sets, and
+   union-find joins what is similar. That connects most copies, so a group of
+   copies never expands into all its pairs.
+4. What a bucket then still holds outside its largest group meets all its other
+   classes in blocks: their signatures are compared first, and only pairs that
+   may be similar become rows and are confirmed on the full sets.
+
+So every pair in a bucket is either compared or already connected, however large
+the bucket is.
 
 Words are runs of anything but white space, in lower case (A-Z only). A text
 with fewer words than a shingle has its whole sequence as its only shingle. A
@@ -34,8 +38,13 @@ BANDS = 32
 BAND_VALUES = 5
 HASHED_WORDS = 500_000
 ELEMENTS_AT_ONCE = 150_000
-# Leaders of a bucket that meet the others at the same time.
-LEADERS = 64
+# Leaders of a bucket in the first and the second pass.
+LEADERS = (1, 8)
+# Classes of a bucket that are compared together, on average.
+BLOCK = 128
+# Signatures may agree in this share of their places less than the sets do: over
+# five standard deviations, so that a similar pair is missed once in ten million.
+MARGIN = 0.15
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -111,12 +120,17 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketches(signatures: np.ndarray) -> pa.Array:
+    """One random byte for each place of a signature."""
+    return pa.array([row.tobytes() for row in signatures.astype(np.uint8)], pa.binary())
+
+
 def set_key(elements: np.ndarray) -> bytes | None:
     return hashlib.blake2b(elements.tobytes(), digest_size=16).digest() if len(elements) else None
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, set_key, n_shingles, bands) of each document."""
+    """(doc_id, set_key, n_shingles, bands, sketch) of each document."""
 
     def signed(batches):
         for batch in batches:
@@ -129,19 +143,21 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                     stop += 1
                 part = sets[start:stop]
                 owners = np.repeat(np.arange(len(part)), [len(s) for s in part])
-                bands = band_keys(superminhash(np.concatenate(part), owners, len(part), BANDS * BAND_VALUES))
+                signed_sets = superminhash(np.concatenate(part), owners, len(part), BANDS * BAND_VALUES)
+                bands = band_keys(signed_sets)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0)[start:stop],
                         pa.array(map(set_key, part), pa.binary()),
                         pa.array([len(s) for s in part], pa.int64()),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1))),
+                        sketches(signed_sets),
                     ],
-                    ["doc_id", "set_key", "n_shingles", "bands"],
+                    ["doc_id", "set_key", "n_shingles", "bands", "sketch"],
                 )
                 start = stop
 
-    schema = f"doc_id {column_type(docs, 'doc_id')}, set_key binary, n_shingles long, bands array<long>"
+    schema = f"doc_id {column_type(docs, 'doc_id')}, set_key binary, n_shingles long, bands array<long>, sketch binary"
     return docs.select("doc_id", "text").mapInArrow(signed, schema)
 
 
@@ -215,8 +231,67 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def unsettled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The members of buckets that hold several groups, with their `root`, the `largest` group and the bucket's `size`."""
+    if roots is None:
+        named = members.withColumn("root", F.col("set_key"))
+    else:
+        named = members.join(roots, members.set_key == roots.node, "left").select(*members.columns, F.coalesce("root", "set_key").alias("root"))
+    groups = named.groupBy("bucket", "root").agg(F.count("*").alias("many")).groupBy("bucket").agg(
+        F.count("*").alias("groups"), F.max(F.struct("many", "root")).root.alias("largest"), F.sum("many").alias("size")
+    )
+    return stored(named.join(groups.where("groups > 1").drop("groups"), "bucket"), "buckets")
+
+
+def leader_pairs(named: DataFrame, leaders: int, percent: int) -> DataFrame:
+    """(a, b): each class of a bucket with its leaders, each the least class of its share."""
+    least = named.groupBy("bucket", F.pmod(F.xxhash64("set_key"), F.lit(leaders)).alias("share")).agg(
+        F.min(F.struct("set_key", "n_shingles", "root")).alias("leader")
+    )
+    least = least.select("bucket", "leader.*").toDF("bucket", "leader", "leader_size", "leader_root")
+    close = 100 * F.least("n_shingles", "leader_size") >= percent * F.greatest("n_shingles", "leader_size")
+    pairs = named.join(least, "bucket").where((F.col("root") != F.col("leader_root")) & close)
+    return pairs.select(F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")).distinct()
+
+
+def block_pairs(named: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(a, b): pairs of different groups in a bucket whose sizes and signatures allow enough similarity."""
+    least = (percent / 100 - MARGIN) * BANDS * BAND_VALUES
+
+    def unpacked(block):
+        keys, sizes, roots, rows = (block.field(i) for i in range(4))
+        rows = np.frombuffer(b"".join(rows.to_pylist()), np.uint8).reshape(len(keys), -1)
+        return keys.to_pylist(), sizes.to_numpy(), roots.to_pylist(), rows
+
+    def compared(batches):
+        for batch in batches:
+            pairs = set()
+            for one, other in zip(batch.column(0), batch.column(1)):
+                keys, sizes, roots, rows = unpacked(one.values)
+                other_keys, other_sizes, other_roots, other_rows = unpacked(other.values)
+                numbers = {root: n for n, root in enumerate({*roots, *other_roots})}
+                groups, other_groups = (np.array([numbers[r] for r in x]) for x in (roots, other_roots))
+                small, large = np.minimum.outer(sizes, other_sizes), np.maximum.outer(sizes, other_sizes)
+                fits = (100 * small >= percent * large) & (groups[:, None] != other_groups)
+                for i in np.flatnonzero(fits.any(axis=1)):
+                    alike = fits[i] & ((other_rows == rows[i]).sum(axis=1) >= least)
+                    pairs.update((min(keys[i], other_keys[j]), max(keys[i], other_keys[j])) for j in np.flatnonzero(alike))
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
+
+    shares = F.ceil(F.col("size") / BLOCK)
+    placed = named.join(classes.select("set_key", "sketch"), "set_key").select(
+        "bucket", (F.col("root") != F.col("largest")).alias("waits"), shares.alias("shares"),
+        F.pmod(F.xxhash64("set_key"), shares).alias("share"), F.struct("set_key", "n_shingles", "root", "sketch").alias("item"),
+    )
+    blocks = placed.groupBy("bucket", "share").agg(F.collect_list("item").alias("block"))
+    waiting = placed.where("waits").groupBy("bucket", "shares", "share").agg(F.collect_list("item").alias("waiting"))
+    # Each block of waiting classes goes to every share of its bucket, so a large bucket is compared by many tasks.
+    waiting = waiting.select("bucket", "waiting", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
+    return waiting.join(blocks, ["bucket", "share"]).select("waiting", "block").mapInArrow(compared, "a binary, b binary").distinct()
+
+
 def linked_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame | None:
-    """(node, root) of the classes (set_key, first_id, n_shingles, bands) that are similar to another; None if none is."""
+    """(node, root) of the classes (set_key, first_id, n_shingles, bands, sketch) that are similar to another; None if none is."""
     members = classes.select(F.explode("bands").alias("bucket"), "set_key", "n_shingles")
     shared = members.groupBy("bucket").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low != high")
     members = stored(members.join(shared.select("bucket"), "bucket"), "buckets")
@@ -224,39 +299,18 @@ def linked_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int)
         return None
     ids = classes.join(members.select("set_key").distinct(), "set_key").select(F.col("first_id").alias("doc_id")).distinct()
     sets = stored(shingle_sets(docs.join(ids, "doc_id", "left_semi"), size), "shingle-sets")
-    roots, leaders = None, 1
-    while True:
-        if roots is None:
-            named = members.withColumn("root", F.col("set_key"))
-        else:
-            named = members.join(roots, members.set_key == roots.node, "left").select(
-                "bucket", "set_key", "n_shingles", F.coalesce("root", "set_key").alias("root")
-            )
-        # Buckets with several groups; in each, all but the largest group's classes have to meet the others.
-        groups = named.groupBy("bucket", "root").agg(F.count("*").alias("many")).groupBy("bucket").agg(
-            F.count("*").alias("groups"), F.max(F.struct("many", "root")).root.alias("largest")
-        )
-        named = stored(named.join(groups.where("groups > 1").select("bucket", "largest"), "bucket"), "buckets")
-        if named.isEmpty():
-            return roots
-        # One leader at first, which joins most copies; then several, each the least of its share.
-        waiting = named if roots is None else named.where("root != largest")
-        least = waiting.groupBy("bucket", F.pmod(F.xxhash64("set_key"), F.lit(leaders)).alias("share")).agg(
-            F.min(F.struct("set_key", "n_shingles", "root")).alias("leader")
-        )
-        least = least.select("bucket", "leader.*").toDF("bucket", "leader", "leader_size", "leader_root")
-        close = 100 * F.least("n_shingles", "leader_size") >= percent * F.greatest("n_shingles", "leader_size")
-        pairs = named.join(least, "bucket").where((F.col("root") != F.col("leader_root")) & close)
-        pairs = pairs.select(F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")).distinct()
+    roots = None
+    for leaders in (*LEADERS, None):
+        members = unsettled(members.select("bucket", "set_key", "n_shingles"), roots)
+        if members.isEmpty():
+            break
+        pairs = leader_pairs(members, leaders, percent) if leaders else block_pairs(members, classes, percent)
         links = similar_pairs(pairs, sets, percent)
         if roots is not None:
             links = links.unionByName(roots.toDF("a", "b"))
         links = stored(links, "links")
         roots = None if links.isEmpty() else connected(links)
-        members = named.select("bucket", "set_key", "n_shingles").join(
-            least.select("bucket", F.col("leader").alias("set_key")), ["bucket", "set_key"], "left_anti"
-        )
-        leaders = LEADERS
+    return roots
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -264,7 +318,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = WORDS, percent: int = PER
     signed = stored(signatures(docs, size), "signatures")
     classes = stored(
         signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key").agg(
-            F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
+            F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
         ),
         "set-classes",
     )
