@@ -139,7 +139,7 @@ def ingest_feeds(spark: SparkSession, feed: DataFrame, summaries: DataFrame, roo
 
     Scoreboards land as raw/games/scoreboard_<feed day>_<n>_<run_ts>.json and
     summaries as raw/plays/game_<id>_<run_ts>.json, so each file's stamp is
-    the run stamp. Fails with ``MissingSummaries`` before any write.
+    the run stamp. Landings of earlier runs stay. Fails with ``MissingSummaries`` before any write.
     """
     configure(spark)
     missing = missing_summaries(feed, summaries, date_range, max_games)
@@ -156,14 +156,14 @@ def ingest_feeds(spark: SparkSession, feed: DataFrame, summaries: DataFrame, roo
         ).alias("file"),
         wrap_scoreboard(F.col("body"), date_range, max_games).alias("body"),
     )
-    write_documents(boards, join(root, RAW_GAMES))
+    write_documents(boards, join(root, RAW_GAMES), keep_others=True)
 
     kept = plan_summary_fetches(feed, date_range, max_games).select("game_id").distinct()
     chosen = latest_summaries(summaries.join(kept, "game_id", "left_semi"))
     docs = chosen.select(
         F.concat(F.lit("game_"), F.col("game_id"), F.lit(f"_{run_ts}.json")).alias("file"), "body"
     )
-    write_documents(docs, join(root, RAW_PLAYS))
+    write_documents(docs, join(root, RAW_PLAYS), keep_others=True)
     return ingest_report(feed, date_range, max_games)
 
 

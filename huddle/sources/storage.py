@@ -53,6 +53,15 @@ def delete(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; the target must not exist."""
+    fs, old = _fs_path(spark, source)
+    _, new = _fs_path(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, p = _fs_path(spark, path)
@@ -87,9 +96,14 @@ def count_data_files(spark: SparkSession, path: str) -> int:
     return data_files(spark, path).count()
 
 
-def write_documents(docs: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write (file, body) rows as one text data file per document under ``folder``."""
-    docs.select("file", "body").write.mode(mode).partitionBy("file").text(folder)
+def write_documents(docs: DataFrame, folder: str, keep_others: bool = False) -> None:
+    """Write (file, body) rows as one text data file per document under ``folder``.
+
+    They replace all documents there, or with ``keep_others`` only those of the same name.
+    """
+    replaced = "dynamic" if keep_others else "static"
+    writer = docs.select("file", "body").write.mode("overwrite").option("partitionOverwriteMode", replaced)
+    writer.partitionBy("file").text(folder)
 
 
 def read_documents(spark: SparkSession, folder: str, prefix: str) -> DataFrame:

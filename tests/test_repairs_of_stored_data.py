@@ -1,10 +1,16 @@
 """Stored documents and partitions whose contents or keys hold awkward characters."""
 
+import datetime as dt
+
+import pytest
+
 from huddle.operators.play_analytics import play_sequence_gaps
 from huddle.operators.ratings import schedule_components
+from huddle.plans import refresh
+from huddle.plans.ingest import ingest_feeds
 from huddle.plans.inputs import curated_games, curated_plays
 from huddle.plans.warehouse import preview_fact_games_job, preview_fact_plays_loaded_job
-from huddle.sources.storage import read_documents, write_documents
+from huddle.sources.storage import read_documents, read_landed, write_documents
 
 
 def test_documents_keep_their_line_breaks(spark, tmp_path):
@@ -27,3 +33,51 @@ def test_a_chain_of_teams_is_one_component(spark):
 def test_previews_of_the_fact_tables(spark, sf0001):
     for job, rows in ((preview_fact_games_job, curated_games), (preview_fact_plays_loaded_job, curated_plays)):
         assert job(spark, sf0001).count() == min(10, rows(spark, sf0001).count())
+
+
+def feeds(spark):
+    """One response with one game, and its summary, made up for these tests."""
+    day, now = dt.date(2024, 9, 8), dt.datetime(2024, 9, 9)
+    boards = spark.createDataFrame([(day, now, '{"events":[{"id":"1"}]}')], "feed_date date, fetched_at timestamp, body string")
+    return boards, spark.createDataFrame([("1", now, "{}")], "game_id string, fetched_at timestamp, body string")
+
+
+def landed(spark, root, name):
+    write_documents(spark.createDataFrame([(name, "{}")], "file string, body string"), f"{root}/raw/games")
+
+
+def names(spark, root):
+    return [r.path for r in read_landed(spark, root, "raw/games").collect()]
+
+
+def test_a_second_run_keeps_earlier_landings(spark, tmp_path):
+    for stamp in ("20240910T000000Z", "20240911T000000Z", "20240911T000000Z"):
+        ingest_feeds(spark, *feeds(spark), str(tmp_path), stamp)
+    for dataset in ("raw/games", "raw/plays"):
+        assert read_landed(spark, str(tmp_path), dataset).count() == 2
+
+
+def test_a_taken_stamp_is_refused_each_time(spark, tmp_path):
+    root, stamp = str(tmp_path), "20240910T000000Z"
+    landed(spark, root, "old.json")
+    refresh.archive_snapshot(spark, root, stamp)
+    landed(spark, root, "new.json")
+    for _ in range(2):
+        with pytest.raises(refresh.SnapshotExists):
+            refresh.full_refresh(spark, *feeds(spark), root, "unused", stamp)
+        assert names(spark, root) == ["raw/games/new.json"]
+
+
+def test_a_failed_restore_keeps_the_active_data(spark, tmp_path, monkeypatch):
+    root, stamp = str(tmp_path), "20240910T000000Z"
+    landed(spark, root, "old.json")
+    refresh.archive_snapshot(spark, root, stamp)
+    landed(spark, root, "new.json")
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh, "_copy_dataset", lambda *_: (2, 1))
+        with pytest.raises(RuntimeError):
+            refresh.restore_snapshot(spark, root, stamp)
+    assert names(spark, root) == ["raw/games/new.json"]
+    games, plays = refresh.restore_snapshot(spark, root, stamp)
+    assert names(spark, root) == ["raw/games/old.json"]
+    assert games.isEmpty() and plays.isEmpty()
