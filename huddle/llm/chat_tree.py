@@ -1,7 +1,7 @@
 r"""Formats conversations as a tree in which shared first turns are written once.
 
-Two conversations share a node for each turn up to the first one that differs.
-The tree's text is laid out depth first. Each node carries the position at
+Two conversations share all turns up to the first one that differs. A node is a
+run of turns that no conversation leaves or ends within. The tree's text is laid out depth first. Each node carries the position at
 which its text stands within its own conversation, and the stretches of the
 layout that belong to its ancestors: all that it may attend to besides itself.
 
@@ -28,7 +28,7 @@ from huddle.llm.common import column_type, stored
 TURN = re.compile(r"### ([^:]*(?::(?! )[^:]*)*): (.*?)</turn>\n", re.S)
 MARKS = {"\\": "\\\\", "###": "\\h", "</turn>": "\\t", ": ": "\\c"}
 _ESCAPED = {v: k for k, v in MARKS.items()}
-NODE_BYTES = 8
+NODE_BYTES = 16
 
 
 def escaped(text: str, marks=("\\", "###", "</turn>")) -> str:
@@ -50,19 +50,51 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescaped(role), unescaped(text)) for role, text in TURN.findall(formatted)]
 
 
-def conversation_paths(conversations: DataFrame) -> DataFrame:
-    """(conv_id, path, position, text) of every turn. A path has 8 bytes for each turn up to its own."""
+def conversation_turns(conversations: DataFrame) -> DataFrame:
+    """(conv_id, nodes, texts): each conversation's formatted turns, and a key of all turns up to each."""
     turns = F.sort_array(F.collect_list(F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))))
     whole = conversations.groupBy("conv_id").agg(turns.alias("turns"))
 
-    def paths(batches):
+    def formatted(batches):
+        for batch in batches:
+            nodes, texts = [], []
+            for turns in batch.column(1).to_pylist():
+                texts.append([formatted_turn(turn["role"], turn["text"]) for turn in turns])
+                nodes.append([])
+                above = b""
+                for text in texts[-1]:
+                    above = hashlib.blake2b(above + text.encode(), digest_size=NODE_BYTES).digest()
+                    nodes[-1].append(above)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(nodes, pa.list_(pa.binary())), pa.array(texts, pa.list_(pa.string()))], ["conv_id", "nodes", "texts"]
+            )
+
+    return whole.mapInArrow(formatted, f"conv_id {column_type(conversations, 'conv_id')}, nodes array<binary>, texts array<string>")
+
+
+def conversation_paths(conversations: DataFrame) -> DataFrame:
+    """(conv_id, path, position, text) of every run of turns.
+
+    A conversation is cut into runs only where others leave it, so a long one
+    has few. A path has NODE_BYTES for each run up to its own.
+    """
+    turns = stored(conversation_turns(conversations), "chat-turns")
+    steps = turns.select("conv_id", F.posexplode("nodes").alias("at", "node"), "nodes").where("at > 0").select(
+        "conv_id", "at", F.expr("nodes[at - 1]").alias("above"), "node"
+    )
+    # A conversation that ends where another goes on also marks a fork: its last turn has no next one.
+    ends = turns.select(F.expr("element_at(nodes, -1)").alias("above"), F.lit(b"").alias("node"))
+    forks = steps.select("above", "node").unionByName(ends).groupBy("above").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    cuts = steps.join(forks.where("low != high").select("above"), "above").groupBy(F.col("conv_id").alias("id")).agg(F.collect_list("at").alias("cuts"))
+
+    def runs(batches):
         for batch in batches:
             rows, out = [], []
-            for row, turns in enumerate(batch.column(1).to_pylist()):
-                path, position = b"", 0
-                for turn in turns:
-                    text = formatted_turn(turn["role"], turn["text"])
-                    path += hashlib.blake2b(path[-NODE_BYTES:] + text.encode(), digest_size=NODE_BYTES).digest()
+            for row, (nodes, texts, cuts) in enumerate(zip(*(batch.column(c).to_pylist() for c in (1, 2, 3)))):
+                path, position, edges = b"", 0, [0, *sorted(cuts or []), len(nodes)]
+                for start, stop in zip(edges, edges[1:]):
+                    text = "".join(texts[start:stop])
+                    path += nodes[start]
                     rows.append(row)
                     out.append((path, position, text))
                     position += len(text)
@@ -72,14 +104,15 @@ def conversation_paths(conversations: DataFrame) -> DataFrame:
                 ["conv_id", "path", "position", "text"],
             )
 
-    return whole.mapInArrow(paths, f"conv_id {column_type(conversations, 'conv_id')}, path binary, position long, text string")
+    whole = turns.join(cuts, F.col("conv_id").eqNullSafe(F.col("id")), "left").select("conv_id", "nodes", "texts", "cuts")
+    return whole.mapInArrow(runs, f"conv_id {column_type(turns, 'conv_id')}, path binary, position long, text string")
 
 
 def chat_tree(paths: DataFrame) -> DataFrame:
     """The tree's nodes, depth first: (path, position, start, stop, ancestors, text).
 
     `start` and `stop` place the text in the layout; `ancestors` lists the
-    (start, stop) of the turns before it, first turn first.
+    (start, stop) of the runs before it, first run first.
     """
     nodes = paths.groupBy("path").agg(F.first("position").alias("position"), F.first("text").alias("text"))
 
@@ -110,7 +143,7 @@ def chat_tree(paths: DataFrame) -> DataFrame:
 
 
 def read_conversations(paths: DataFrame, tree: DataFrame) -> DataFrame:
-    """(conv_id, formatted): each conversation's text, gathered from its last turn's node and that node's ancestors."""
+    """(conv_id, formatted): each conversation's text, gathered from its last node and that node's ancestors."""
     last = paths.groupBy("conv_id").agg(F.max_by("path", F.length("path")).alias("path"))
     own = last.join(tree.select("path", "ancestors", "start"), "path")
     parts = own.select("conv_id", F.explode(F.concat(F.col("ancestors.start"), F.array("start"))).alias("start"))

@@ -1,7 +1,7 @@
 import hashlib
 from collections import defaultdict
 
-from huddle.llm.chat_tree import chat_tree, conversation_digests, conversation_paths, formatted_turn, read_turns
+from huddle.llm.chat_tree import NODE_BYTES, chat_tree, conversation_digests, conversation_paths, formatted_turn, read_turns
 
 
 def expected(rows):
@@ -36,12 +36,21 @@ def test_odd_conversations_share_their_beginnings(spark):
     end = 0
     for path, r in sorted(nodes.items()):
         assert r.start == end and r.stop == end + len(r.text)
-        above = [nodes[path[:n]] for n in range(8, len(path), 8)]
+        above = [nodes[path[:n]] for n in range(NODE_BYTES, len(path), NODE_BYTES)]
         assert [tuple(a) for a in r.ancestors] == [(a.start, a.stop) for a in above] and r.position == sum(len(a.text) for a in above)
         end = r.stop
     assert conversation_digests(table.limit(0)).count() == 0
 
 
+def test_a_long_conversation_is_cut_only_where_others_leave_it(spark):
+    # Made-up turns: one long conversation, one that leaves it, and one that ends within it.
+    rows = [(c, t, "user", str(t)) for c, n in ((1, 300), (2, 100), (3, 50)) for t in range(n)] + [(2, 100, "user", "other")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    tree = chat_tree(conversation_paths(table)).collect()
+    assert sorted((r.text.count("###"), len(r.ancestors)) for r in tree) == [(1, 2), (50, 0), (50, 1), (200, 2)]
+    assert sorted((tuple(r)[:5] for r in conversation_digests(table).collect()), key=repr) == expected(rows)
+
+
 def test_whole_table(spark, sf001):
     table = spark.read.parquet(f"{sf001}/conversations.parquet")
     got = conversation_digests(table).collect()
