@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from huddle.session import configure, fresh_root
 from huddle.sources.schemas import SCOREBOARD_RESPONSE_DDL
 from huddle.sources.storage import RAW_GAMES, RAW_PLAYS, join, write_documents
-from huddle.sources.tables import scoreboard_feed, summary_feed
+from huddle.sources.tables import json_document, scoreboard_feed, summary_feed
 
 DEFAULT_MAX_GAMES = 20
 
@@ -56,24 +56,19 @@ def filter_date_range(df: DataFrame, column: str, date_range: str | None) -> Dat
 
 
 def responses(feed: DataFrame, date_range: str | None) -> DataFrame:
-    """Distinct scoreboard responses in range, with parsed events.
+    """Distinct scoreboard responses in range, with the ids of their events in order.
 
-    Exact repeats are dropped on (feed_date, fetched_at, body hash), so the
-    shuffle carries a hash rather than comparing whole bodies.
+    A body is cut down to its hash and ids before exact repeats are dropped, so
+    the shuffle carries no bodies.
     """
-    in_range = filter_date_range(feed, "feed_date", date_range)
-    distinct = in_range.withColumn("_h", F.sha2("body", 256)).dropDuplicates(
-        ["feed_date", "fetched_at", "_h"]
-    )
-    return distinct.select(
-        "feed_date", "fetched_at", "body",
-        F.from_json("body", SCOREBOARD_RESPONSE_DDL).getField("events").alias("events"),
-    )
+    events = json_document("body", SCOREBOARD_RESPONSE_DDL).getField("events")
+    return filter_date_range(feed, "feed_date", date_range).select(
+        "feed_date", "fetched_at", F.sha2("body", 256).alias("body_hash"), events.getField("id").alias("ids")
+    ).dropDuplicates(["feed_date", "fetched_at", "body_hash"])
 
 
-def _kept_ids(events: Column, max_games: int) -> Column:
-    ids = F.transform(F.slice(F.coalesce(events, F.array()), 1, max_games), lambda e: e.getField("id"))
-    return F.filter(ids, lambda i: i.isNotNull() & (i != ""))
+def _kept_ids(ids: Column, max_games: int) -> Column:
+    return F.filter(F.slice(F.coalesce(ids, F.array()), 1, max_games), lambda i: i.isNotNull() & (i != ""))
 
 
 def plan_summary_fetches(feed: DataFrame, date_range: str | None = "", max_games: int = DEFAULT_MAX_GAMES) -> DataFrame:
@@ -81,11 +76,11 @@ def plan_summary_fetches(feed: DataFrame, date_range: str | None = "", max_games
     r = responses(feed, date_range)
     ev = r.select(
         "feed_date", "fetched_at",
-        F.posexplode(F.slice(F.coalesce("events", F.array()), 1, max_games)).alias("position", "e"),
+        F.posexplode(F.slice(F.coalesce("ids", F.array()), 1, max_games)).alias("position", "game_id"),
     )
     return ev.select(
         "feed_date", "fetched_at", F.col("position").cast("int").alias("position"),
-        F.col("e.id").alias("game_id"),
+        "game_id",
     ).where(F.col("game_id").isNotNull() & (F.col("game_id") != ""))
 
 
@@ -110,11 +105,11 @@ def missing_summaries(feed: DataFrame, summaries: DataFrame, date_range: str | N
 def ingest_report(feed: DataFrame, date_range: str | None, max_games: int) -> DataFrame:
     """One row per response: events found, ids kept (in event order, repeats kept)."""
     r = responses(feed, date_range)
-    kept = _kept_ids(F.col("events"), max_games)
+    kept = _kept_ids(F.col("ids"), max_games)
     return r.select(
         "feed_date", "fetched_at",
         F.lit(date_range if date_range is not None else "").alias("date_range_used"),
-        F.coalesce(F.array_size("events"), F.lit(0)).cast("int").alias("games_found"),
+        F.coalesce(F.array_size("ids"), F.lit(0)).cast("int").alias("games_found"),
         F.size(kept).cast("int").alias("games_saved"),
         kept.alias("game_ids"),
     )
@@ -147,15 +142,14 @@ def ingest_feeds(spark: SparkSession, feed: DataFrame, summaries: DataFrame, roo
     if absent:
         raise MissingSummaries(f"no summary response for selected games, e.g. {absent}")
 
-    r = responses(feed, date_range)
-    n = F.xxhash64("feed_date", "fetched_at", "_h_body")
-    boards = r.withColumn("_h_body", F.sha2("body", 256)).select(
+    n = F.xxhash64("feed_date", "fetched_at", F.sha2("body", 256))
+    boards = filter_date_range(feed, "feed_date", date_range).select(
         F.concat(
             F.lit("scoreboard_"), F.date_format("feed_date", "yyyyMMdd"), F.lit("_"),
             F.abs(n).cast("string"), F.lit(f"_{run_ts}.json"),
         ).alias("file"),
         wrap_scoreboard(F.col("body"), date_range, max_games).alias("body"),
-    )
+    ).dropDuplicates(["file"])
     write_documents(boards, join(root, RAW_GAMES), keep_others=True)
 
     kept = plan_summary_fetches(feed, date_range, max_games).select("game_id").distinct()

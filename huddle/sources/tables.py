@@ -9,7 +9,7 @@ holds each table as ``<name>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.functions.parse import path_stamp
@@ -29,26 +29,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def spread_documents(files: DataFrame) -> DataFrame:
-    """Spread a document table over all cores when its scan has fewer splits.
-
-    JSON parsing is the heaviest step of curation and runs in the scan's
-    tasks. A small table stored in a few large row groups would parse on a
-    few cores only; it is then redistributed round-robin first. A large table
-    has far more splits than cores and is left as it is (no extra shuffle).
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
-
-
 def raw_game_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread_documents(read_table(spark, source_dir, RAW_GAME_FILES))
+    return read_table(spark, source_dir, RAW_GAME_FILES)
 
 
 def raw_play_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread_documents(read_table(spark, source_dir, RAW_PLAY_FILES))
+    return read_table(spark, source_dir, RAW_PLAY_FILES)
 
 
 def scoreboard_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,16 +45,27 @@ def summary_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, SUMMARY_FEED)
 
 
+def json_document(body: Column | str, fields: str) -> Column:
+    """A body as one JSON object with these fields, or NULL if it is anything else.
+
+    The parser alone would accept text behind an object. Read as the only item
+    of an array, a body with more than one object or with other text fails.
+    """
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"ARRAY<STRUCT<{fields}>>")
+    # The filter names the parsed items once, so that each body is parsed once.
+    return F.get(F.get(F.filter(F.array(items), lambda found: F.size(found) == 1), 0), 0)
+
+
 def parse_game_documents(files: DataFrame) -> DataFrame:
     """Landed scoreboard files → (path, stamp, doc) with ``doc`` parsed by the envelope schema.
 
     ``stamp`` is the landing time: the last file stamp in the path, as a UTC
-    timestamp. Invalid JSON parses to a NULL or all-NULL ``doc``.
+    timestamp. Anything but one JSON object gives a NULL ``doc``.
     """
     return files.select(
         "path",
         path_stamp("path").alias("stamp"),
-        F.from_json("body", RAW_GAMES_DDL).alias("doc"),
+        json_document("body", RAW_GAMES_DDL).alias("doc"),
     )
 
 
@@ -77,7 +74,7 @@ def parse_play_documents(files: DataFrame) -> DataFrame:
     return files.select(
         "path",
         path_stamp("path").alias("stamp"),
-        F.from_json("body", RAW_PLAYS_DDL).alias("doc"),
+        json_document("body", RAW_PLAYS_DDL).alias("doc"),
     )
 
 
@@ -88,7 +85,7 @@ def parse_scoreboard_responses(feed: DataFrame) -> DataFrame:
     ``scoreboard_response.events`` lets the landed-file curation rules apply.
     The stamp of a response is its ``fetched_at`` time.
     """
-    parsed = F.from_json("body", SCOREBOARD_RESPONSE_DDL)
+    parsed = json_document("body", SCOREBOARD_RESPONSE_DDL)
     return feed.select(
         F.lit(None).cast("string").alias("path"),
         F.col("fetched_at").alias("stamp"),
@@ -105,5 +102,5 @@ def parse_summary_responses(feed: DataFrame) -> DataFrame:
     return feed.select(
         F.lit(None).cast("string").alias("path"),
         F.col("fetched_at").alias("stamp"),
-        F.from_json("body", RAW_PLAYS_DDL).alias("doc"),
+        json_document("body", RAW_PLAYS_DDL).alias("doc"),
     )

@@ -37,7 +37,7 @@ from huddle.plans.validation import classify_files
 from huddle.session import configure
 from huddle.sources.schemas import GAMES_SCHEMA, PLAYS_SCHEMA, RAW_PLAYS_DDL
 from huddle.sources.storage import exists, join
-from huddle.sources.tables import parse_game_documents, parse_play_documents
+from huddle.sources.tables import json_document, parse_game_documents, parse_play_documents
 
 FILES_SCHEMA = "path string, body string"
 SUMMARY_FEED_SCHEMA = "game_id string, fetched_at timestamp, body string"
@@ -166,7 +166,7 @@ def latest_scores(responses: DataFrame) -> DataFrame:
     then the later drive and position, among plays whose both scores read as
     integers. Computed inside each row with array functions: no explode.
     """
-    doc = F.from_json("body", RAW_PLAYS_DDL)
+    doc = json_document("body", RAW_PLAYS_DDL)
     drives = F.coalesce(doc.getField("drives").getField("previous"), F.array())
     plays = F.flatten(
         F.transform(
@@ -219,7 +219,7 @@ def stream_live_scores(spark: SparkSession, input_dir: str, root: str, files_per
 
 ALERTS_SCHEMA = (
     "game_id string, play_id string, first_seen_at timestamp, drive_pos int, play_pos int, "
-    "home_score int, away_score int, bucket int"
+    "home_score int, away_score int, epoch bigint, bucket int"
 )
 
 
@@ -241,6 +241,21 @@ def _first_seen_order():
             F.col("play_pos").desc_nulls_last()]
 
 
+def deliver_alerts(spark: SparkSession, files: DataFrame, epoch_id: int, table: str, outbox: str) -> None:
+    """Write the batch's new alerts to its own outbox folder and remember them in the table.
+
+    The table keeps the epoch that delivered each alert. A batch that runs
+    again therefore writes the same alerts again in place of the first ones.
+    """
+    _ensure_table(spark, table, ALERTS_SCHEMA, ["bucket"])
+    known = spark.read.schema(ALERTS_SCHEMA).parquet(table).select("game_id", "play_id", "epoch")
+    incoming = scoring_sightings(files).join(known, ["game_id", "play_id"], "left")
+    incoming = incoming.withColumn("epoch", F.coalesce("epoch", F.lit(epoch_id).cast("bigint"))).checkpoint(eager=True)
+    fresh = incoming.where(F.col("epoch") == epoch_id).drop("epoch")
+    fresh.write.mode("overwrite").json(join(outbox, f"epoch={epoch_id}"))
+    merge_into(spark, table, ALERTS_SCHEMA, incoming, ["game_id", "play_id"], ["bucket"], order=_first_seen_order())
+
+
 def stream_scoring_alerts(spark: SparkSession, input_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """One alert per scoring play, the first time it is seen; delivered once per play."""
     configure(spark)
@@ -248,15 +263,7 @@ def stream_scoring_alerts(spark: SparkSession, input_dir: str, root: str, files_
     outbox = join(root, "outbox")
 
     def batch(files: DataFrame, epoch_id: int) -> None:
-        incoming = scoring_sightings(files).checkpoint(eager=True)
-        _ensure_table(spark, table, ALERTS_SCHEMA, ["bucket"])
-        known = spark.read.schema(ALERTS_SCHEMA).parquet(table).select("game_id", "play_id")
-        # Plays never alerted before are delivered; the epoch folder is
-        # overwritten on replay, so each alert is delivered exactly once.
-        fresh = incoming.join(known, ["game_id", "play_id"], "left_anti").checkpoint(eager=True)
-        fresh.write.mode("overwrite").json(join(outbox, f"epoch={epoch_id}"))
-        merge_into(spark, table, ALERTS_SCHEMA, incoming, ["game_id", "play_id"], ["bucket"],
-                   order=_first_seen_order())
+        deliver_alerts(spark, files, epoch_id, table, outbox)
 
     _run(_read_files(spark, input_dir, FILES_SCHEMA, files_per_batch), batch, join(root, "_checkpoints/alerts"))
     return spark.read.schema(ALERTS_SCHEMA).parquet(table).select(
