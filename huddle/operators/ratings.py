@@ -240,7 +240,7 @@ def team_strength_model(games: DataFrame, tol: float = 1e-12, max_iterations: in
     for _ in range(max_iterations):
         current = spark.createDataFrame(list(zip(ids, theta.tolist())), "team_id string, theta double")
         opp = current.select(F.col("team_id").alias("opp_id"), F.col("theta").alias("theta_opp"))
-        j = sides.join(F.broadcast(current), "team_id").join(F.broadcast(opp), "opp_id")
+        j = sides.join(current, "team_id").join(opp, "opp_id")
         sig = 1.0 / (1.0 + F.exp(F.col("theta_opp") - F.col("theta")))
         j = j.select("team_id", "opp_id", "won", sig.alias("sig"))
         per_team = j.groupBy("team_id").agg(
@@ -265,8 +265,10 @@ def team_strength_model(games: DataFrame, tol: float = 1e-12, max_iterations: in
             hess[index[r.team_id], index[r.opp_id]] += r.w
         step = np.linalg.solve(hess, grad)
         theta = theta - step
-        if np.max(np.abs(step)) < tol:
+        if np.max(np.abs(step), initial=0.0) < tol:
             break
+    else:
+        raise ArithmeticError(f"team strengths did not settle within {max_iterations} steps")
     fitted = spark.createDataFrame(list(zip(ids, theta.tolist())), "team_id string, theta double")
     return teams.join(fitted, "team_id").select(
         "team_id", F.exp("theta").alias("strength"), F.col("theta").alias("log_strength"),
