@@ -20,8 +20,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that many of them repeat."""
-    cleaned = deduplicated(spark, docs)
+    """The documents, with each line that many of them repeat only in the first one that holds it.
+
+    A document that this leaves without any text is left out: all it said stands in others.
+    """
+    cleaned = deduplicated(spark, docs, keep_first=True).where(~((F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

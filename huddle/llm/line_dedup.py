@@ -201,14 +201,21 @@ def repeated_keys(index: LineIndex, keys: DataFrame) -> DataFrame:
     return passed.applyInArrow(maybe, "key binary").join(exact, "key", "left_semi")
 
 
-def without_repeated_lines(docs: DataFrame, lines: DataFrame, index: LineIndex) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, lines: DataFrame, index: LineIndex, keep_first: bool = False) -> DataFrame:
     """The documents without their repeated lines, with `n_lines` (before) and `n_dropped`.
 
     `lines` are the documents' own lines. A line that very many documents
-    share is joined to them in a join that Spark can split.
+    share is joined to them in a join that Spark can split. With `keep_first`
+    each repeated line stays in the document with the smallest id that holds it.
     """
     repeated = repeated_keys(index, lines.select("key").distinct())
-    drops = lines.join(repeated, "key").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("key").alias("keys"))
+    if keep_first:
+        firsts = lines.groupBy("key").agg(F.min("doc_id").alias("first"))
+        repeated = stored(repeated.join(firsts, "key"), "repeated-lines")
+    dropped = lines.join(repeated, "key")
+    if keep_first:
+        dropped = dropped.where("NOT doc_id <=> first")
+    drops = dropped.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("key").alias("keys"))
     own = ("doc_id", "text", "n_lines", "n_dropped")
     joined = docs.select("doc_id", "text", carried(docs, *own)).join(drops, F.col("doc_id").eqNullSafe(F.col("id")), "left")
 
@@ -234,10 +241,11 @@ def without_repeated_lines(docs: DataFrame, lines: DataFrame, index: LineIndex)
     return joined.mapInArrow(cleaned, schema).select(*own, *[f"rest.`{c}`" for c in other_columns(docs, *own)])
 
 
-def deduplicated(spark: SparkSession, docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def deduplicated(spark: SparkSession, docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False) -> DataFrame:
     """`without_repeated_lines` of documents by an index of just these documents."""
     lines = stored(document_lines(docs), "lines")
-    return without_repeated_lines(docs, lines, changed_index(spark, None, added=lines, min_documents=min_documents))
+    index = changed_index(spark, None, added=lines, min_documents=min_documents)
+    return without_repeated_lines(docs, lines, index, keep_first)
 
 
 def line_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,3 +11,11 @@ def test_all_stages(spark, sf001):
     assert left > 500
     pieces = corpus_pipeline.packed(spark, docs, sf001)
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_a_text_with_many_copies_stays_once(spark, sf001):
+    text = "first line of the text\nand its second line"
+    rows = [(i, text) for i in range(5, 25)] + [(i, f"Read more\nown line {i}") for i in range(30, 45)] + [(50, ""), (51, None)]
+    docs = spark.createDataFrame([(*r, "en", "s", 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.without_boilerplate(spark, docs, sf001).collect()}
+    assert got == {5: text, 30: "Read more\nown line 30", 50: "", 51: ""} | {i: f"own line {i}" for i in range(31, 45)}
