@@ -3,8 +3,8 @@
 One classifier sees only a document's words, the other only its metadata:
 language, source, length and layout. Both start from a bounded sample of
 labelled documents. In each round both score all documents without a label, and
-the ones that either is surest of join the other's training set with the label
-it gave them. Held-out labelled documents then calibrate both views and weigh
+the different texts that either is surest of join the other's training set with
+the label it gave them. Held-out labelled documents then calibrate both views and weigh
 them into one probability for every document.
 
 Good means quality 1 and not toxic. Labels with a missing part that matters are
@@ -184,6 +184,15 @@ def view_scores(docs: DataFrame, views: Views, rest=None) -> DataFrame:
     return docs.mapInArrow(scored, schema)
 
 
+def unlabelled_scores(docs: DataFrame, known: DataFrame, views: Views) -> DataFrame:
+    """(doc_id, text_score, meta_score) of the documents without a label, each text once.
+
+    Copies score alike; together they would take the places of other texts.
+    """
+    scores = view_scores(docs, views, F.xxhash64("text").alias("rest")).where("doc_id IS NOT NULL").join(known, "doc_id", "left_anti")
+    return scores.groupBy("rest").agg(F.min(F.struct("doc_id", "text_score", "meta_score")).alias("first")).select("first.*")
+
+
 def trained_views(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> Views:
     """Co-train both views on labels (doc_id, quality, toxic) and all documents."""
     good = F.expr("CASE WHEN quality = 0 OR toxic = 1 THEN 0D WHEN quality = 1 AND toxic = 0 THEN 1D END")
@@ -201,7 +210,7 @@ def trained_views(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> V
         views = Views(fitted_text(text.words, text.labels), fitted_dense(meta.meta, meta.labels), combined)
         if turn == rounds:
             break
-        scores = stored(view_scores(docs, views).drop("rest").join(known, "doc_id", "left_anti"), "view-scores")
+        scores = stored(unlabelled_scores(docs, known, views), "view-scores")
         sure = lambda view, label: scores.where(F.col(view) > 0 if label else F.col(view) < 0).orderBy(
             F.desc(view) if label else F.asc(view), "doc_id").limit(share[label]).select("doc_id", F.lit(label).alias("label"))
         taught = [examples(docs, sure(view, 1.0).unionByName(sure(view, 0.0)).dropDuplicates(["doc_id"])) for view in ("text_score", "meta_score")]
