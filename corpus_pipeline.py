@@ -14,6 +14,20 @@ from huddle.llm.quality import quality_scores
 from huddle.llm.tokens import tokenised, tokenizer_path
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The stored documents with a key for each row in place of its id, which may repeat or be missing.
+
+    Keys sort like the ids, missing ones last, and hold the id.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return stored(docs.withColumn("doc_id", key), "keyed-documents")
+
+
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Keyed documents with their own ids again."""
+    return docs.withColumn("doc_id", F.col("doc_id.doc_id"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
     return quality_scores(docs, table(spark, sf_dir, "labels")).where("kept").select(docs.columns)
@@ -24,20 +38,22 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document that this leaves without any text is left out: all it said stands in others.
     """
-    cleaned = deduplicated(spark, docs, keep_first=True).where(~((F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = deduplicated(spark, keyed(docs), keep_first=True).where(~((F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")))
+    return with_ids(cleaned).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    dropped = near_duplicate_groups(rows).where("NOT kept").select("doc_id")
+    return with_ids(rows.join(dropped, "doc_id", "left_anti")).select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    dropped = contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    dropped = contamination(rows, table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
+    return with_ids(rows.join(dropped, "doc_id", "left_anti")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
