@@ -7,8 +7,8 @@
    union-find joins what is similar. That connects most copies, so a group of
    copies never expands into all its pairs.
 4. What a bucket then still holds outside its largest group meets all its other
-   classes in blocks: their signatures are compared first, and only pairs that
-   may be similar become rows and are confirmed on the full sets.
+   classes in blocks. A task compares signatures first, then full sets, skips
+   what is connected by then, and gives only the links that connect something.
 
 So every pair in a bucket is either compared or already connected, however large
 the bucket is.
@@ -22,13 +22,15 @@ document without an id. Repeated rows are duplicates of each other.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm.common import column_type, stored, table, text_bytes
+from huddle.llm.common import column_type, stored, table
+from huddle.llm.words import split_words, text_runs
 
 WORDS = 5
 PERCENT = 80
@@ -36,7 +38,6 @@ PERCENT = 80
 # 0.99999 at 0.8, under 0.08 at 0.3.
 BANDS = 32
 BAND_VALUES = 5
-HASHED_WORDS = 500_000
 ELEMENTS_AT_ONCE = 150_000
 # Leaders of a bucket in the first and the second pass.
 LEADERS = (1, 8)
@@ -56,28 +57,25 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word):
-        if len(self) >= HASHED_WORDS:
-            self.clear()
-        self[word] = value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return value
-
-
-_hashes = _WordHashes()
+def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of `size` word hashes."""
+    out = np.full(max(0, len(hashes) - size + 1), size, np.uint64)
+    for place in range(size):
+        out = mixed(out * _ODD + hashes[place:len(hashes) - size + 1 + place])
+    return out
 
 
-def shingles(text: bytes, size: int) -> np.ndarray:
-    """The text's different shingles as sorted 64-bit hashes."""
-    found = text.lower().split()
-    if not found:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_hashes.__getitem__, found), np.uint64, len(found))
-    size = min(size, len(found))
-    out = np.full(len(found) - size + 1, size, np.uint64)
-    for place in range(size):
-        out = mixed(out * _ODD + hashes[place:len(found) - size + 1 + place])
-    return np.unique(out)
+def shingles(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """Each text's different shingles as sorted 64-bit hashes."""
+    words = split_words(texts, lower=True)
+    hashes = words.hashes()
+    whole, out = rolled(hashes, size), []
+    for start, stop in zip(words.starts.tolist(), words.starts[1:].tolist()):
+        if stop - start >= size:
+            out.append(np.unique(whole[start:stop - size + 1]))
+        else:
+            out.append(rolled(hashes[start:stop], stop - start) if stop > start else np.zeros(0, np.uint64))
+    return out
 
 
 def superminhash(elements: np.ndarray, owners: np.ndarray, sets: int, length: int) -> np.ndarray:
@@ -133,8 +131,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, set_key, n_shingles, bands, sketch) of each document."""
 
     def signed(batches):
-        for batch in batches:
-            sets = [shingles(text, size) for text in text_bytes(batch.column(1))]
+        for batch, sets in ((b.slice(x, y - x), shingles(b.column(1)[x:y], size)) for b in batches for x, y in text_runs(b.column(1))):
             start = 0
             while start < len(sets):
                 stop, many = start, 0
@@ -165,8 +162,8 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     """(set_key, elements) of each document with words."""
 
     def sets(batches):
-        for batch in batches:
-            found = [s for text in text_bytes(batch.column(0)) if len(s := shingles(text, size))]
+        for texts in (b.column(0)[x:y] for b in batches for x, y in text_runs(b.column(0))):
+            found = [s for s in shingles(texts, size) if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(map(set_key, found), pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())], ["set_key", "elements"]
             )
@@ -231,8 +228,11 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
-def unsettled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """The members of buckets that hold several groups, with their `root`, the `largest` group and the bucket's `size`."""
+def unsettled(members: DataFrame, roots: DataFrame | None, least: int) -> DataFrame:
+    """The members of buckets that hold several groups and at least so many classes.
+
+    Each comes with its `root`, the bucket's `largest` group and its `size`.
+    """
     if roots is None:
         named = members.withColumn("root", F.col("set_key"))
     else:
@@ -240,7 +240,7 @@ def unsettled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
     groups = named.groupBy("bucket", "root").agg(F.count("*").alias("many")).groupBy("bucket").agg(
         F.count("*").alias("groups"), F.max(F.struct("many", "root")).root.alias("largest"), F.sum("many").alias("size")
     )
-    return stored(named.join(groups.where("groups > 1").drop("groups"), "bucket"), "buckets")
+    return stored(named.join(groups.where(f"groups > 1 AND size >= {least}").drop("groups"), "bucket"), "buckets")
 
 
 def leader_pairs(named: DataFrame, leaders: int, percent: int) -> DataFrame:
@@ -254,40 +254,82 @@ def leader_pairs(named: DataFrame, leaders: int, percent: int) -> DataFrame:
     return pairs.select(F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")).distinct()
 
 
-def block_pairs(named: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """(a, b): pairs of different groups in a bucket whose sizes and signatures allow enough similarity."""
-    least = (percent / 100 - MARGIN) * BANDS * BAND_VALUES
+@dataclass
+class Block:
+    """Classes of one bucket that are compared together."""
+
+    keys: list[bytes]
+    sizes: np.ndarray
+    roots: list[bytes]
+    waits: np.ndarray
+    bands: np.ndarray
+    sketches: np.ndarray
+    sets: list[bytes]
+
+    @classmethod
+    def of(cls, items: pa.StructArray) -> Block:
+        keys, sizes, roots, waits, bands, sketch, sets = (items.field(i) for i in range(7))
+        wide = lambda values, kind: np.frombuffer(b"".join(values), kind).reshape(len(keys), -1)
+        bands = bands.flatten().to_numpy().reshape(len(keys), -1)
+        return cls(keys.to_pylist(), sizes.to_numpy(), roots.to_pylist(), waits.to_numpy(zero_copy_only=False), bands, wide(sketch.to_pylist(), np.uint8), sets.to_pylist())
+
 
-    def unpacked(block):
-        keys, sizes, roots, rows = (block.field(i) for i in range(4))
-        rows = np.frombuffer(b"".join(rows.to_pylist()), np.uint8).reshape(len(keys), -1)
-        return keys.to_pylist(), sizes.to_numpy(), roots.to_pylist(), rows
+def similar_to(one: bytes, others: list[bytes], percent: int) -> np.ndarray:
+    """Which of the other sets are similar enough to one."""
+    one, many = np.frombuffer(one, np.uint64), np.array([len(x) // 8 for x in others])
+    joined = np.frombuffer(b"".join(others), np.uint64)
+    at = np.searchsorted(one, joined)
+    found = one[np.minimum(at, len(one) - 1)] == joined
+    shared = np.add.reduceat(found, np.cumsum(many) - many, dtype=np.int64)
+    return 100 * shared >= percent * (len(one) + many - shared)
+
+
+def block_links(bucket: int, waiting: Block, block: Block, percent: int) -> list[tuple[bytes, bytes]]:
+    """Links that connect groups of two blocks; pairs within a group, old or new, are not compared."""
+    least = (percent / 100 - MARGIN) * BANDS * BAND_VALUES
+    numbers = {root: n for n, root in enumerate(dict.fromkeys([*waiting.roots, *block.roots]))}
+    groups, others = (np.array([numbers[r] for r in x.roots]) for x in (waiting, block))
+    links = []
+    for i, key in enumerate(waiting.keys):
+        size = waiting.sizes[i]
+        fits = (others != groups[i]) & (100 * np.minimum(block.sizes, size) >= percent * np.maximum(block.sizes, size))
+        # Two waiting classes meet twice in a bucket, and similar ones in many buckets: once is enough.
+        fits &= ~(block.waits & np.array([k < key for k in block.keys]))
+        near = np.flatnonzero(fits)
+        near = near[(block.sketches[near] == waiting.sketches[i]).sum(axis=1) >= least]
+        near = near[waiting.bands[i][(block.bands[near] == waiting.bands[i]).argmax(axis=1)] == bucket]
+        if not len(near):
+            continue
+        for j in near[similar_to(waiting.sets[i], [block.sets[j] for j in near], percent)]:
+            if (old := others[j]) != (new := groups[i]):
+                links.append((key, block.keys[j]))
+                groups[groups == old], others[others == old] = new, new
+    return links
+
+
+def links_in_blocks(named: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the groups of each bucket: too few to expand a group into its pairs, enough to connect it."""
 
     def compared(batches):
         for batch in batches:
-            pairs = set()
-            for one, other in zip(batch.column(0), batch.column(1)):
-                keys, sizes, roots, rows = unpacked(one.values)
-                other_keys, other_sizes, other_roots, other_rows = unpacked(other.values)
-                numbers = {root: n for n, root in enumerate({*roots, *other_roots})}
-                groups, other_groups = (np.array([numbers[r] for r in x]) for x in (roots, other_roots))
-                small, large = np.minimum.outer(sizes, other_sizes), np.maximum.outer(sizes, other_sizes)
-                fits = (100 * small >= percent * large) & (groups[:, None] != other_groups)
-                for i in np.flatnonzero(fits.any(axis=1)):
-                    alike = fits[i] & ((other_rows == rows[i]).sum(axis=1) >= least)
-                    pairs.update((min(keys[i], other_keys[j]), max(keys[i], other_keys[j])) for j in np.flatnonzero(alike))
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
+            links = []
+            for bucket, one, other in zip(*batch.columns):
+                links += block_links(bucket.as_py(), Block.of(one.values), Block.of(other.values), percent)
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.binary()) for i in (0, 1)], ["a", "b"])
 
     shares = F.ceil(F.col("size") / BLOCK)
-    placed = named.join(classes.select("set_key", "sketch"), "set_key").select(
-        "bucket", (F.col("root") != F.col("largest")).alias("waits"), shares.alias("shares"),
-        F.pmod(F.xxhash64("set_key"), shares).alias("share"), F.struct("set_key", "n_shingles", "root", "sketch").alias("item"),
+    waits = (F.col("root") != F.col("largest")).alias("waits")
+    whole = classes.select("set_key", "bands", "sketch").join(sets.dropDuplicates(["set_key"]), "set_key")
+    placed = named.join(whole, "set_key").select(
+        "bucket", waits, shares.alias("shares"), F.pmod(F.xxhash64("set_key"), shares).alias("share"),
+        F.struct("set_key", "n_shingles", "root", waits, "bands", "sketch", "elements").alias("item"),
     )
+    placed = stored(placed, "blocks")
     blocks = placed.groupBy("bucket", "share").agg(F.collect_list("item").alias("block"))
     waiting = placed.where("waits").groupBy("bucket", "shares", "share").agg(F.collect_list("item").alias("waiting"))
     # Each block of waiting classes goes to every share of its bucket, so a large bucket is compared by many tasks.
     waiting = waiting.select("bucket", "waiting", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
-    return waiting.join(blocks, ["bucket", "share"]).select("waiting", "block").mapInArrow(compared, "a binary, b binary").distinct()
+    return waiting.join(blocks, ["bucket", "share"]).select("bucket", "waiting", "block").mapInArrow(compared, "a binary, b binary")
 
 
 def linked_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame | None:
@@ -301,11 +343,11 @@ def linked_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int)
     sets = stored(shingle_sets(docs.join(ids, "doc_id", "left_semi"), size), "shingle-sets")
     roots = None
     for leaders in (*LEADERS, None):
-        members = unsettled(members.select("bucket", "set_key", "n_shingles"), roots)
+        # The first pass compares both classes of a bucket that holds no more.
+        members = unsettled(members.select("bucket", "set_key", "n_shingles"), roots, 2 if leaders == LEADERS[0] else 3)
         if members.isEmpty():
             break
-        pairs = leader_pairs(members, leaders, percent) if leaders else block_pairs(members, classes, percent)
-        links = similar_pairs(pairs, sets, percent)
+        links = similar_pairs(leader_pairs(members, leaders, percent), sets, percent) if leaders else links_in_blocks(members, classes, sets, percent)
         if roots is not None:
             links = links.unionByName(roots.toDF("a", "b"))
         links = stored(links, "links")
