@@ -131,8 +131,8 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, set_key, n_shingles, bands, sketch) of each document."""
 
     def signed(batches):
-        for batch, sets in ((b.slice(x, y - x), shingles(b.column(1)[x:y], size)) for b in batches for x, y in text_runs(b.column(1))):
-            start = 0
+        for batch in text_runs(batches, 1):
+            sets, start = shingles(batch.column(1), size), 0
             while start < len(sets):
                 stop, many = start, 0
                 while stop < len(sets) and (stop == start or many + len(sets[stop]) <= ELEMENTS_AT_ONCE):
@@ -162,8 +162,8 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     """(set_key, elements) of each document with words."""
 
     def sets(batches):
-        for texts in (b.column(0)[x:y] for b in batches for x, y in text_runs(b.column(0))):
-            found = [s for s in shingles(texts, size) if len(s)]
+        for batch in text_runs(batches):
+            found = [s for s in shingles(batch.column(0), size) if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(map(set_key, found), pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())], ["set_key", "elements"]
             )

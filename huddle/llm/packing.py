@@ -10,6 +10,9 @@ left are packed by their lengths alone:
 3. Remaining tails fill further windows one after another; the one that
    reaches a window's end is cut there.
 
+A null text is an empty document: just its end id. Repeated rows are packed as
+often as they occur, and only `doc_id` is carried along.
+
 The plan depends only on how many tails have each length, so it is small at any
 size of the corpus. Each tail finds its place from its number among the tails
 of its length; no task sees more than its own documents.
@@ -216,4 +219,6 @@ def with_offsets(pieces: DataFrame) -> DataFrame:
 def packing_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack all documents; give each piece's place and the checksum of its ids."""
     pieces = packed_pieces(tokenised(table(spark, source_dir, "documents"), tokenizer_path()))
-    return with_offsets(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return with_offsets(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

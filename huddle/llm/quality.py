@@ -5,11 +5,11 @@ language, source, length and layout. Both start from a bounded sample of
 labelled documents. In each round both score all documents without a label, and
 the different texts that either is surest of join the other's training set with
 the label it gave them. Held-out labelled documents then calibrate both views and weigh
-them into one probability for every document.
+them into one probability for every document, and set the probability to keep.
 
 Good means quality 1 and not toxic. Labels with a missing part that matters are
-left out. Without any labels every document scores 0.5 and is kept. Null and
-empty texts are scored by their metadata. Repeated rows get equal scores.
+left out. Without labels of both kinds every document scores 0.5 and is kept.
+Null and empty texts are scored by their metadata. Repeated rows get equal scores.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm.common import carried, column_type, other_columns, stored, table, text_bytes
+from huddle.llm.common import other_columns, stored, table
+from huddle.llm.words import Words, split_words, string_hashes, text_runs
 
 # Labelled documents used for training and calibration, at most.
 LABELLED = 8000
@@ -32,51 +34,58 @@ ROUNDS = 2
 PSEUDO_LABELS = 1000
 FEATURES = 1 << 18
 META = 10 + 64
-KNOWN_WORDS = 300_000
 # Least likelihood ratio between a word and the label; 15 occurs by chance about once in 10,000 words.
 LEAST_RATIO = 15
-THRESHOLD = 0.5
+# The threshold weighs the share of good documents it loses this many times as much as the share of bad ones it keeps.
+GOOD_WEIGHT = 4
 
-_UPPER, _DIGITS, _LETTERS = (bytes(range(*r)) for r in ((65, 91), (48, 58), (97, 123)))
-_SPACES = b" \t\n\r\x0b\x0c"
-_OTHERS = {kind: bytes(b for b in range(256) if b not in kind) for kind in (_UPPER, _DIGITS, _LETTERS)}
+# The kind of each byte: 1 capital, 2 digit, 3 other letter or white space, 0 mark.
+KINDS = np.zeros(256, np.uint8)
+KINDS[65:91], KINDS[48:58], KINDS[97:123], KINDS[128:], KINDS[[32, *range(9, 14)]] = 1, 2, 3, 3, 3
 
 
-class _WordFeatures(dict):
-    """Hashed features of a word: itself and its first letters, which inflected forms share."""
+def text_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(text, feature) of each text's different features, in the order of the texts.
 
-    def __missing__(self, word):
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        start = word.decode(errors="ignore")[:5].encode()
-        both = zlib.crc32(word) % FEATURES, zlib.crc32(start, 1) % FEATURES
-        self[word] = packed = np.array(both, np.int32).tobytes()
-        return packed
-
-
-_features = _WordFeatures()
+    The features of a word are hashes of itself and of its first letters, which inflected forms share.
+    """
+    both = np.stack([string_hashes(words.different), string_hashes(pc.utf8_slice_codeunits(words.different, 0, 5)) + np.uint64(1)])
+    owners, codes = different_words(words)
+    found = np.unique(owners * FEATURES + (both % np.uint64(FEATURES)).astype(np.int64)[:, codes])
+    return found // FEATURES, found % FEATURES
 
 
-def text_features(text: bytes) -> np.ndarray:
-    """The different features of the text's words."""
-    return np.unique(np.frombuffer(b"".join(map(_features.__getitem__, set(text.lower().split()))), np.int32))
+def different_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(text, word) of each text's different words."""
+    many = len(words.different) + 1
+    found = np.unique(np.repeat(np.arange(len(words.starts) - 1), np.diff(words.starts)) * many + words.codes)
+    return found // many, found % many
 
 
-def meta_features(text: bytes, lang: str | None, source: str | None) -> np.ndarray:
+def meta_features(texts: pa.Array, words: Words, langs: list, sources: list) -> np.ndarray:
     """Shares and logarithms that describe a page's form, then language and source as hashed flags."""
-    out = np.zeros(META)
-    size, words = max(1, len(text)), text.split()
-    upper, digits, letters = (len(text.translate(None, _OTHERS[kind])) for kind in (_UPPER, _DIGITS, _LETTERS))
-    marks = len(text.translate(None, _UPPER + _DIGITS + _LETTERS + _SPACES + bytes(range(128, 256))))
-    lines = text.count(b"\n") + 1
-    variety = len(set(words)) / max(1, len(words)) ** 0.8
-    out[:10] = (1, np.log1p(size) / 10, np.log1p(lines) / 5, np.log1p(size / lines) / 10, 5 * upper / size, 10 * digits / size,
-                10 * marks / size, variety, (len(words) / size) * 5, min(1.0, 20 * marks / size))
-    out[10 + zlib.crc32((lang or "").encode()) % 32] = 1
-    out[42 + zlib.crc32((source or "").encode()) % 32] = 1
+    texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    size, many = np.maximum(np.diff(ends), 1), np.diff(words.starts)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:ends[-1]]
+    counted = lambda found: np.diff(np.searchsorted(np.flatnonzero(found), ends))
+    upper, digits, marks = (counted(KINDS[data] == kind) for kind in (1, 2, 0))
+    lines = counted(data == 10) + 1
+    variety = np.bincount(different_words(words)[0], minlength=len(texts)) / np.maximum(many, 1) ** 0.8
+    out = np.zeros((len(texts), META))
+    out[:, :10] = np.column_stack([np.ones(len(texts)), np.log1p(size) / 10, np.log1p(lines) / 5, np.log1p(size / lines) / 10, 5 * upper / size,
+                                   10 * digits / size, 10 * marks / size, variety, 5 * many / size, np.minimum(1, 20 * marks / size)])
+    for first, values in ((10, langs), (42, sources)):
+        out[np.arange(len(texts)), [first + zlib.crc32((value or "").encode()) % 32 for value in values]] = 1
     return out
 
 
+def features(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, feature) of all word features, and a row of metadata for each text."""
+    words = split_words(texts, lower=True)
+    return *text_features(words), meta_features(texts, words, langs.to_pylist(), sources.to_pylist())
+
+
 def probability(score):
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
@@ -119,6 +128,15 @@ def fitted_dense(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return fitted(lambda w: rows @ w, lambda e: rows.T @ e, rows.shape[1], labels, 300, 0.1, 1e-4)
 
 
+def best_threshold(p_good: np.ndarray, good: np.ndarray) -> float:
+    """The least costly of the values halfway between the probabilities of held-out documents."""
+    found = np.unique(p_good)
+    limits = np.concatenate([[0], (found[1:] + found[:-1]) / 2])
+    lost = np.searchsorted(np.sort(p_good[good]), limits) / good.sum()
+    caught = np.searchsorted(np.sort(p_good[~good]), limits) / (~good).sum()
+    return float(limits[np.argmin(GOOD_WEIGHT * lost - caught)])
+
+
 @dataclass
 class Examples:
     """Bounded training data: word features, metadata and labels of the same documents."""
@@ -136,14 +154,19 @@ class Examples:
 
 @dataclass
 class Views:
-    """Weights of both views and of their combination (text, metadata, bias)."""
+    """Weights of both views and of their combination (text, metadata, bias), and the least probability to keep."""
 
     text: np.ndarray
     meta: np.ndarray
     combined: np.ndarray
+    threshold: float = 0.5
+
+    def scores(self, owners: np.ndarray, words: np.ndarray, meta: np.ndarray) -> np.ndarray:
+        """The text and the metadata score of each document."""
+        return np.column_stack([np.bincount(owners, self.text[words], len(meta)) + self.text[-1], meta @ self.meta])
 
-    def scores(self, words: np.ndarray, meta: np.ndarray) -> tuple[float, float]:
-        return float(self.text[words].sum() + self.text[-1]), float(meta @ self.meta)
+    def good(self, scores: np.ndarray) -> np.ndarray:
+        return probability(scores @ self.combined[:2] + self.combined[2])
 
 
 def with_views(docs: DataFrame, *more) -> DataFrame:
@@ -155,33 +178,29 @@ def with_views(docs: DataFrame, *more) -> DataFrame:
 def examples(docs: DataFrame, labels: DataFrame) -> Examples:
     """Collect the features of the documents with a label (doc_id, label); callers bound their number."""
 
-    def features(batches):
-        for batch in batches:
-            columns = text_bytes(batch.column(1)), batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            rows = [(text_features(t).tobytes(), meta_features(t, a, b).tobytes()) for t, a, b in zip(*columns)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*rows)] + [batch.column(4)], ["words", "meta", "label"])
+    def described(batches):
+        for batch in text_runs(batches, 1):
+            owners, words, meta = features(*batch.columns[1:4])
+            split = np.split(words.astype(np.int32), np.searchsorted(owners, np.arange(1, batch.num_rows)))
+            columns = [pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (split, meta)]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(4)], ["words", "meta", "label"])
 
-    rows = with_views(docs).join(F.broadcast(labels), "doc_id").mapInArrow(features, "words binary, meta binary, label double").collect()
+    rows = with_views(docs).join(F.broadcast(labels), "doc_id").mapInArrow(described, "words binary, meta binary, label double").collect()
     meta = np.array([np.frombuffer(r.meta) for r in rows]).reshape(-1, META)
     return Examples([np.frombuffer(r.words, np.int32) for r in rows], meta, np.array([r.label for r in rows]))
 
 
-def view_scores(docs: DataFrame, views: Views, rest=None) -> DataFrame:
-    """(doc_id, text_score, meta_score, p_good, rest) of all documents."""
+def view_scores(docs: DataFrame, views: Views) -> Column:
+    """(text_score, meta_score, p_good) of each document as one column."""
     sent = docs.sparkSession.sparkContext.broadcast(views)
 
-    def scored(batches):
-        now = sent.value
-        for batch in batches:
-            columns = text_bytes(batch.column(1)), batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            scores = np.array([now.scores(text_features(t), meta_features(t, a, b)) for t, a, b in zip(*columns)]).reshape(-1, 2)
-            good = probability(scores @ now.combined[:2] + now.combined[2])
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (*scores.T.copy(), good)), batch.column(4)],
-                                             ["doc_id", "text_score", "meta_score", "p_good", "rest"])
+    def scored(text: pa.Array, lang: pa.Array, source: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([text, lang, source], ["text", "lang", "source"])
+        scores = np.concatenate([np.zeros((0, 2)), *(sent.value.scores(*features(*run.columns)) for run in text_runs([rows]))])
+        return pa.StructArray.from_arrays([*map(pa.array, (*scores.T.copy(), sent.value.good(scores)))], ["text_score", "meta_score", "p_good"])
 
-    docs = with_views(docs, F.lit(0).alias("rest") if rest is None else rest)
-    schema = f"doc_id {column_type(docs, 'doc_id')}, text_score double, meta_score double, p_good double, rest {column_type(docs, 'rest')}"
-    return docs.mapInArrow(scored, schema)
+    views_of = [F.col(c) if c in docs.columns else F.lit(None).cast("string") for c in ("text", "lang", "source")]
+    return F.arrow_udf(scored, "text_score double, meta_score double, p_good double")(*views_of)
 
 
 def unlabelled_scores(docs: DataFrame, known: DataFrame, views: Views) -> DataFrame:
@@ -189,8 +208,9 @@ def unlabelled_scores(docs: DataFrame, known: DataFrame, views: Views) -> DataFr
 
     Copies score alike; together they would take the places of other texts.
     """
-    scores = view_scores(docs, views, F.xxhash64("text").alias("rest")).where("doc_id IS NOT NULL").join(known, "doc_id", "left_anti")
-    return scores.groupBy("rest").agg(F.min(F.struct("doc_id", "text_score", "meta_score")).alias("first")).select("first.*")
+    scores = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), view_scores(docs, views).alias("scores"))
+    scores = scores.join(known, "doc_id", "left_anti").groupBy("text_hash")
+    return scores.agg(F.min(F.struct("doc_id", "scores.text_score", "scores.meta_score")).alias("first")).select("first.*")
 
 
 def trained_views(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> Views:
@@ -216,18 +236,25 @@ def trained_views(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> V
         taught = [examples(docs, sure(view, 1.0).unionByName(sure(view, 0.0)).dropDuplicates(["doc_id"])) for view in ("text_score", "meta_score")]
         meta, text = meta.plus(taught[0]), text.plus(taught[1])
     if len(set(check.labels)) == 2:
-        rows = np.array([(*views.scores(w, m), 1) for w, m in zip(check.words, check.meta)])
+        owners = np.repeat(np.arange(len(check.words)), [len(w) for w in check.words])
+        rows = np.column_stack([views.scores(owners, np.concatenate(check.words), check.meta), np.ones(len(check.words))])
         spread = np.append(rows[:, :2].std(axis=0) + 1e-9, 1)
         views.combined = np.maximum(fitted_dense(rows / spread, check.labels) / spread, [0, 0, -np.inf])
+        views.threshold = best_threshold(views.good(rows[:, :2]), check.labels == 1)
     return views
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents with both views' scores, `p_good` and `kept`; other columns are carried along."""
+def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float | None = None) -> DataFrame:
+    """The documents with both views' scores, `p_good` and `kept`; other columns are carried along.
+
+    Without a threshold, the one that held-out labelled documents favour decides.
+    """
     own = ("doc_id", "text_score", "meta_score", "p_good", "kept")
     views = trained_views(docs, labels)
-    scores = view_scores(docs, views, carried(docs, *own))
-    return scores.select(*own[:4], (F.col("p_good") >= threshold).alias("kept"), *[f"rest.`{c}`" for c in other_columns(docs, *own)])
+    threshold = views.threshold if threshold is None else threshold
+    rest = [F.col(f"`{c}`") for c in other_columns(docs, *own)]
+    scored = docs.select("doc_id", view_scores(docs, views).alias("scores"), F.struct(F.lit(0), *rest).alias("rest"))
+    return scored.select("doc_id", "scores.*", (F.col("scores.p_good") >= threshold).alias("kept"), *[f"rest.`{c}`" for c in other_columns(docs, *own)])
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.llm.common import column_type, stored, table
-from huddle.llm.tokens import tokenised, tokenizer_path
+from huddle.llm.tokens import id_width, tokenised, tokenizer_path
 from huddle.session import fresh_root
 
 BLOCK_TOKENS = 500_000
@@ -48,14 +48,14 @@ def unpacked_ranks(control: bytes, data: bytes, many: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def ranked_ids(ids: DataFrame) -> DataFrame:
+def ranked_ids(ids: DataFrame, width: int = 4) -> DataFrame:
     """(rank, id) of all ids in use, the most frequent first. One row for each id of the vocabulary."""
 
     def counted(batches):
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                new = np.bincount(np.frombuffer(text.as_buffer(), "<u4"))
+            for start in range(0, batch.num_rows, 100):
+                new = np.bincount(np.frombuffer(b"".join(batch.column(0)[start:start + 100].to_pylist()), f"<u{width}"))
                 if len(new) > len(counts):
                     counts, new = new, counts
                 counts[:len(new)] += new
@@ -66,10 +66,10 @@ def ranked_ids(ids: DataFrame) -> DataFrame:
     return totals.select((F.row_number().over(Window.orderBy(F.desc("n"), "id")) - 1).alias("rank"), "id")
 
 
-def write_token_files(ids: DataFrame, path: str) -> None:
-    """Write (doc_id, ids) as token files into a new folder."""
+def write_token_files(ids: DataFrame, path: str, width: int = 4) -> None:
+    """Write (doc_id, ids) as token files into a new folder; `width` is the bytes that each given id takes."""
     spark = ids.sparkSession
-    ranked_ids(ids).write.parquet(f"{path}/vocabulary")
+    ranked_ids(ids, width).write.parquet(f"{path}/vocabulary")
     vocabulary = np.array([r.id for r in spark.read.parquet(f"{path}/vocabulary").orderBy("rank").collect()], np.int64)
     ranks = np.zeros(int(vocabulary.max(initial=0)) + 1, np.uint32)
     ranks[vocabulary] = np.arange(len(vocabulary))
@@ -79,8 +79,8 @@ def write_token_files(ids: DataFrame, path: str) -> None:
         part, start, ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block():
-            control, data = packed_ranks(sent.value[np.frombuffer(b"".join(texts), "<u4")])
-            counts = pa.array([len(t) // 4 for t in texts], pa.int64())
+            control, data = packed_ranks(sent.value[np.frombuffer(b"".join(texts), f"<u{width}")])
+            counts = pa.array([len(t) // width for t in texts], pa.int64())
             whole = pa.array([0, len(texts)], pa.int32())
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([start], pa.int64()), pa.ListArray.from_arrays(whole, pa.concat_arrays(ids)),
@@ -92,7 +92,7 @@ def write_token_files(ids: DataFrame, path: str) -> None:
             for at, text in enumerate(batch.column(1).to_pylist()):
                 ids.append(batch.column(0)[at:at + 1])
                 texts.append(text)
-                size += len(text) // 4
+                size += len(text) // width
                 if size >= BLOCK_TOKENS:
                     yield block()
                     start, ids, texts, size = start + size, [], [], 0
@@ -135,8 +135,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def token_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as token files, read them back, and give each document's place and checksum."""
     docs = table(spark, source_dir, "documents")
-    path = fresh_root(spark, "token-files")
-    write_token_files(stored(tokenised(docs, tokenizer_path()), "token-ids", "zstd"), path)
+    path, width = fresh_root(spark, "token-files"), id_width(tokenizer_path())
+    write_token_files(stored(tokenised(docs, tokenizer_path(), width=width), "token-ids", "zstd"), path, width)
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

@@ -1,7 +1,8 @@
 """Token ids of documents, made by a tokenizer file of the tokenizers library.
 
 Each document's ids are a binary column of little-endian unsigned 32-bit
-numbers, followed by an end id. A null text counts as empty.
+numbers, followed by an end id; 16 bits can be chosen for a vocabulary that
+fits. A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -56,8 +57,9 @@ class TextIds:
     the tokenizer's other steps, which take most of its time.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, width: int = 4):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.width = width
         self.words: dict[str, bytes] = {}
         one, marks = self.encode("one"), self.encode("?!")
         self.by_word = self.encode(" one \n\t two ") == one + self.encode("two")
@@ -67,12 +69,12 @@ class TextIds:
         self.by_letter = all(self.encode(text) == self.modelled(text) for text in (ascii_lowercase, "One", "été", "größe", "字"))
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
 
     def modelled(self, text: str) -> bytes | None:
         """The ids of a word of letters; None if one of them needs the whole tokenizer."""
         form = text.translate(self.forms)
-        return None if "\n" in form else b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(form)])
+        return None if "\n" in form else b"".join([token.id.to_bytes(self.width, "little") for token in self.tokenizer.model.tokenize(form)])
 
     def known(self, word: str) -> bytes:
         ids = self.words.get(word)
@@ -104,21 +106,24 @@ class TextIds:
 
 
 @lru_cache(maxsize=1)
-def text_ids(definition: str) -> TextIds:
+def text_ids(definition: str, width: int) -> TextIds:
     """The encoder that this process keeps for all its tasks."""
-    return TextIds(definition)
+    return TextIds(definition, width)
 
 
-def tokenised(docs: DataFrame, path: str, end_id: int = END_ID) -> DataFrame:
+def id_width(path: str) -> int:
+    """Bytes that every id of a tokenizer file fits in: 2 or 4."""
+    return 2 if Tokenizer.from_file(path).get_vocab_size() <= 1 << 16 else 4
+
+
+def tokenised(docs: DataFrame, path: str, end_id: int = END_ID, width: int = 4) -> DataFrame:
     """(doc_id, ids) of each document; the tokenizer file is read here and sent to the tasks."""
     with open(path, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encoded(batches):
-        encoder, end = text_ids(sent.value), end_id.to_bytes(4, "little")
-        for batch in batches:
-            for start, stop in text_runs(batch.column(1)):
-                ids = encoder.texts(batch.column(1)[start:stop], end)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], ids], ["doc_id", "ids"])
+        encoder, end = text_ids(sent.value, width), end_id.to_bytes(width, "little")
+        for batch in text_runs(batches, 1):
+            yield pa.RecordBatch.from_arrays([batch.column(0), encoder.texts(batch.column(1), end)], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {column_type(docs, 'doc_id')}, ids binary")

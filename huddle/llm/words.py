@@ -6,7 +6,7 @@ different word of a run of texts, so no worker has to remember words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,14 +37,24 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return pd.util.hash_array(strings.to_numpy(zero_copy_only=False), categorize=False)
 
 
-def text_runs(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """(start, stop) of runs of texts that are split together; all texts are in one, in order."""
-    ends, start = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)), 0
-    while start < len(texts):
-        before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + RUN_BYTES, "right")))
-        yield start, stop
-        start = stop
+def text_runs(batches: Iterable[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, in batches that hold about RUN_BYTES of text in a column."""
+    waiting, held = [], 0
+    for batch in batches:
+        ends, start = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64)), 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = int(np.searchsorted(ends, before + RUN_BYTES - held, "right"))
+            if stop <= start and waiting:
+                yield pa.concat_batches(waiting)
+                waiting, held = [], 0
+                continue
+            stop = max(start + 1, stop)
+            waiting.append(batch.slice(start, stop - start))
+            held += int(ends[stop - 1] - before)
+            start = stop
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -26,7 +27,7 @@ def crc(ids):
 def test_ids_equal_the_librarys_on_whole_texts(file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     encode = TextIds(open(path, encoding="utf-8").read())
-    got = [np.frombuffer(encode((t or "").encode()), "<u4").tolist() + [1] for t in TEXTS]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encode.texts(pa.array(TEXTS), b"\1\0\0\0").to_pylist()]
     assert got == ids_of(path, TEXTS)
 
 
