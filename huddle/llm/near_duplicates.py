@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm.common import column_type, stored, table
-from huddle.llm.words import split_words, text_runs
+from huddle.llm.words import different, split_words, text_runs
 
 WORDS = 5
 PERCENT = 80
@@ -72,7 +72,7 @@ def shingles(texts: pa.Array, size: int) -> list[np.ndarray]:
     whole, out = rolled(hashes, size), []
     for start, stop in zip(words.starts.tolist(), words.starts[1:].tolist()):
         if stop - start >= size:
-            out.append(np.unique(whole[start:stop - size + 1]))
+            out.append(different(whole[start:stop - size + 1]))
         else:
             out.append(rolled(hashes[start:stop], stop - start) if stop > start else np.zeros(0, np.uint64))
     return out

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm.common import other_columns, stored, table
-from huddle.llm.words import Words, split_words, string_hashes, text_runs
+from huddle.llm.words import Words, different, split_words, string_hashes, text_runs
 
 # Labelled documents used for training and calibration, at most.
 LABELLED = 8000
@@ -44,34 +44,36 @@ KINDS = np.zeros(256, np.uint8)
 KINDS[65:91], KINDS[48:58], KINDS[97:123], KINDS[128:], KINDS[[32, *range(9, 14)]] = 1, 2, 3, 3, 3
 
 
-def text_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """(text, feature) of each text's different features, in the order of the texts.
+def text_features(words: Words, owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, feature) of each text's different features in order, from (text, word) of its different words.
 
     The features of a word are hashes of itself and of its first letters, which inflected forms share.
     """
     both = np.stack([string_hashes(words.different), string_hashes(pc.utf8_slice_codeunits(words.different, 0, 5)) + np.uint64(1)])
-    owners, codes = different_words(words)
-    found = np.unique(owners * FEATURES + (both % np.uint64(FEATURES)).astype(np.int64)[:, codes])
+    found = different((owners * FEATURES + (both % np.uint64(FEATURES)).astype(np.int64)[:, codes]).reshape(-1))
     return found // FEATURES, found % FEATURES
 
 
 def different_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """(text, word) of each text's different words."""
     many = len(words.different) + 1
-    found = np.unique(np.repeat(np.arange(len(words.starts) - 1), np.diff(words.starts)) * many + words.codes)
+    found = different(np.repeat(np.arange(len(words.starts) - 1), np.diff(words.starts)) * many + words.codes)
     return found // many, found % many
 
 
-def meta_features(texts: pa.Array, words: Words, langs: list, sources: list) -> np.ndarray:
-    """Shares and logarithms that describe a page's form, then language and source as hashed flags."""
+def meta_features(texts: pa.Array, many: np.ndarray, variety: np.ndarray, langs: list, sources: list) -> np.ndarray:
+    """Shares and logarithms that describe a page's form, then language and source as hashed flags.
+
+    `many` and `variety` count each text's words and its different ones.
+    """
     texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    size, many = np.maximum(np.diff(ends), 1), np.diff(words.starts)
+    size = np.maximum(np.diff(ends), 1)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:ends[-1]]
     counted = lambda found: np.diff(np.searchsorted(np.flatnonzero(found), ends))
     upper, digits, marks = (counted(KINDS[data] == kind) for kind in (1, 2, 0))
     lines = counted(data == 10) + 1
-    variety = np.bincount(different_words(words)[0], minlength=len(texts)) / np.maximum(many, 1) ** 0.8
+    variety = variety / np.maximum(many, 1) ** 0.8
     out = np.zeros((len(texts), META))
     out[:, :10] = np.column_stack([np.ones(len(texts)), np.log1p(size) / 10, np.log1p(lines) / 5, np.log1p(size / lines) / 10, 5 * upper / size,
                                    10 * digits / size, 10 * marks / size, variety, 5 * many / size, np.minimum(1, 20 * marks / size)])
@@ -83,7 +85,9 @@ def meta_features(texts: pa.Array, words: Words, langs: list, sources: list) ->
 def features(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, feature) of all word features, and a row of metadata for each text."""
     words = split_words(texts, lower=True)
-    return *text_features(words), meta_features(texts, words, langs.to_pylist(), sources.to_pylist())
+    owners, codes = different_words(words)
+    meta = meta_features(texts, np.diff(words.starts), np.bincount(owners, minlength=len(texts)), langs.to_pylist(), sources.to_pylist())
+    return *text_features(words, owners, codes), meta
 
 
 def probability(score):

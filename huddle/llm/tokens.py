@@ -22,8 +22,12 @@ from huddle.llm.words import split_words, text_runs
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-# Words whose ids one Python worker remembers.
+# Words whose ids one Python worker remembers: the first ones, which frequent words are
+# among. After so many unknown words it starts anew, as texts may have changed.
 KNOWN_WORDS = 400_000
+LEARN_AGAIN = 3_000_000
+# Texts encoded at once, in bytes: the more, the fewer words are looked up again.
+RUN_BYTES = 4 << 20
 MARKS = ".,;:!?%&$#*"
 
 
@@ -61,6 +65,7 @@ class TextIds:
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = width
         self.words: dict[str, bytes] = {}
+        self.misses = 0
         one, marks = self.encode("one"), self.encode("?!")
         self.by_word = self.encode(" one \n\t two ") == one + self.encode("two")
         self.marks_apart = self.encode("one?!") == one + marks
@@ -79,11 +84,15 @@ class TextIds:
     def known(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
-            if len(self.words) >= KNOWN_WORDS:
+            if self.misses >= LEARN_AGAIN:
                 self.words.clear()
+                self.misses = 0
             if self.by_letter and word.isalpha() and is_normalized("NFC", word):
                 ids = self.modelled(word)
-            self.words[word] = ids = self.encode(word) if ids is None else ids
+            ids = self.encode(word) if ids is None else ids
+            self.misses += 1
+            if len(self.words) < KNOWN_WORDS:
+                self.words[word] = ids
         return ids
 
     def word(self, word: str) -> bytes:
@@ -123,7 +132,7 @@ def tokenised(docs: DataFrame, path: str, end_id: int = END_ID, width: int = 4)
 
     def encoded(batches):
         encoder, end = text_ids(sent.value, width), end_id.to_bytes(width, "little")
-        for batch in text_runs(batches, 1):
+        for batch in text_runs(batches, 1, RUN_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column(0), encoder.texts(batch.column(1), end)], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {column_type(docs, 'doc_id')}, ids binary")

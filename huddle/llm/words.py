@@ -14,8 +14,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts are split in runs of about this many bytes; a longer text is a run of its own.
-RUN_BYTES = 8 << 20
+# Texts are split in runs of about this many bytes, which keeps arrays small; a longer text is a run of its own.
+RUN_BYTES = 1 << 20
 
 
 @dataclass
@@ -31,20 +31,26 @@ class Words:
         return string_hashes(self.different)[self.codes]
 
 
+def different(values: np.ndarray) -> np.ndarray:
+    """The different values in order. Sorting whole numbers is many times faster than the hash table of np.unique."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]]
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     if not len(strings):
         return np.zeros(0, np.uint64)
     return pd.util.hash_array(strings.to_numpy(zero_copy_only=False), categorize=False)
 
 
-def text_runs(batches: Iterable[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in batches that hold about RUN_BYTES of text in a column."""
+def text_runs(batches: Iterable[pa.RecordBatch], column: int = 0, size: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, in batches that hold about `size` bytes of text in a column."""
     waiting, held = [], 0
     for batch in batches:
         ends, start = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64)), 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = int(np.searchsorted(ends, before + RUN_BYTES - held, "right"))
+            stop = int(np.searchsorted(ends, before + size - held, "right"))
             if stop <= start and waiting:
                 yield pa.concat_batches(waiting)
                 waiting, held = [], 0
