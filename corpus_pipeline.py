@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +16,17 @@ from huddle.llm.tokens import tokenised, tokenizer_path
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """The stored documents with a key for each row in place of its id, which may repeat or be missing.
+    """The documents with a key for each row in place of its id, which may repeat or be missing.
 
-    Keys sort like the ids, missing ones last, and hold the id.
+    Keys sort like the ids, missing ones last, and hold the id and the row's place
+    in its file. Documents that don't come straight from files are stored first.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    return stored(docs.withColumn("doc_id", key), "keyed-documents")
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = stored(docs, "documents")
+    place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    return docs.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", *place))
 
 
 def with_ids(docs: DataFrame) -> DataFrame:
