@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from huddle.session import fresh_root
 
-# Python functions see texts in batches of at most this many rows, so that a
+# Python functions see texts in batches of at most this many rows and bytes, so that a
 # batch of very long texts still fits into a worker.
 ROWS_PER_BATCH = 1000
+BYTES_PER_BATCH = 32 << 20
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One table of a source directory, read in small Arrow batches."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 

@@ -27,11 +27,11 @@ QUERIES_AT_ONCE = 4096
 NEIGHBOURS = 5
 
 
-def quantised(vectors: DataFrame, steps: int = 256) -> DataFrame:
-    """(vec_id, vector) with each component x as floor(steps * x), without vectors that cannot take part."""
+def quantised(vectors: DataFrame, steps: int = 256, more: tuple[str, ...] = ()) -> DataFrame:
+    """(vec_id, vector, more columns) with each component x as floor(steps * x), without vectors that cannot take part."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * steps).cast("double"))
-    return vectors.where(F.coalesce(finite, F.lit(False))).select("vec_id", whole.alias("vector"))
+    return vectors.where(F.coalesce(finite, F.lit(False))).select("vec_id", whole.alias("vector"), *more)
 
 
 def matrix(rows, size: int) -> np.ndarray:
