@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from huddle.llm.common import other_columns
 from huddle.llm.words import different, text_runs
 
-GRAM = 16
-WINDOW = 32
+GRAM = 12
+WINDOW = 24
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _LAST = np.uint64(0xFFFFFFFF)

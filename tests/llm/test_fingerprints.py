@@ -18,7 +18,7 @@ def brute_force(text, hashes):
 
 def test_kept_places_and_match_guarantee(spark):
     pick = random.Random(11)
-    texts = ["", "a", "aaaa", "short", "x" * 15, "y" * 16, "z" * 500, "é😀" * 40] + ["".join(pick.choices("ab é", k=n)) for n in (16, 17, 46, 47, 48, 300, 5000)]
+    texts = ["", "a", "aaaa", "short", "x" * (GRAM - 1), "y" * GRAM, "z" * 500, "é😀" * 40] + ["".join(pick.choices("ab é", k=n)) for n in (GRAM, GRAM + 1, GRAM + WINDOW - 2, GRAM + WINDOW - 1, GRAM + WINDOW, 300, 5000)]
     rows = [(i, t, "old", i) for i, t in enumerate([*texts, None, *texts])]
     got = fingerprinted(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string, place long").repartition(3))
     assert got.columns == ["doc_id", "text", "place", "fingerprint"]
