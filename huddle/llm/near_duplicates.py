@@ -40,7 +40,7 @@ BANDS = 32
 BAND_VALUES = 5
 ELEMENTS_AT_ONCE = 150_000
 # Leaders of a bucket in the first and the second pass.
-LEADERS = (1, 8)
+LEADERS = (1, 4)
 # Classes of a bucket that are compared together, on average.
 BLOCK = 128
 # Signatures may agree in this share of their places less than the sets do: over

@@ -22,7 +22,7 @@ from huddle.llm.words import split_words, text_runs
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-# Words whose ids one Python worker remembers: the first ones, which frequent words are
+# Words whose ids a task remembers: the first ones, which frequent words are
 # among. After so many unknown words it starts anew, as texts may have changed.
 KNOWN_WORDS = 400_000
 LEARN_AGAIN = 3_000_000
@@ -134,5 +134,6 @@ def tokenised(docs: DataFrame, path: str, end_id: int = END_ID, width: int = 4)
         encoder, end = text_ids(sent.value, width), end_id.to_bytes(width, "little")
         for batch in text_runs(batches, 1, RUN_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column(0), encoder.texts(batch.column(1), end)], ["doc_id", "ids"])
+        encoder.words.clear()  # the worker's next task may need its memory for something else
 
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {column_type(docs, 'doc_id')}, ids binary")
