@@ -48,12 +48,15 @@ def summary_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 def json_document(body: Column | str, fields: str) -> Column:
     """A body as one JSON object with these fields, or NULL if it is anything else.
 
-    The parser alone would accept text behind an object. Read as the only item
-    of an array, a body with more than one object or with other text fails.
+    The parser alone would accept text behind an object. Read as the first of two
+    items of an array, of which the second is a mark, any other text fails: it
+    gives more items, or closes the array before the mark.
     """
-    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"ARRAY<STRUCT<{fields}>>")
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(',{"~end":"1"}]')), f"ARRAY<STRUCT<{fields}, `~end`: STRING>>")
+    end = lambda found, at: F.get(found, at).getField("~end")
+    whole = lambda found: (F.size(found) == 2) & end(found, 0).isNull() & (end(found, 1) == "1")
     # The filter names the parsed items once, so that each body is parsed once.
-    return F.get(F.get(F.filter(F.array(items), lambda found: F.size(found) == 1), 0), 0)
+    return F.get(F.get(F.filter(F.array(items), whole), 0), 0)
 
 
 def parse_game_documents(files: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ FILES = "path string, body string"
 
 # Bodies made up for the test; all but the first two are deliberately broken.
 @pytest.mark.parametrize("body, game", [
-    (PLAY, "g"), (f" {PLAY}\n", "g"), (PLAY + " more", None), (PLAY + PLAY, None), (f"{PLAY},{PLAY}", None), (f"[{PLAY}]", None), ("", None), (None, None),
+    (PLAY, "g"), (f" {PLAY}\n", "g"), (PLAY + " more", None), (PLAY + PLAY, None), (f"{PLAY},{PLAY}", None), (f"[{PLAY}]", None), (PLAY + "] junk", None), (PLAY + ",", None), ("", None), (None, None),
 ])
 def test_curation_takes_one_object(spark, body, game):
     files = spark.createDataFrame([("a", body)], FILES)
