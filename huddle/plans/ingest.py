@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from huddle.session import configure, fresh_root
 from huddle.sources.schemas import SCOREBOARD_RESPONSE_DDL
-from huddle.sources.storage import RAW_GAMES, RAW_PLAYS, join, write_documents
+from huddle.sources.storage import RAW_GAMES, RAW_PLAYS, add_documents
 from huddle.sources.tables import json_document, scoreboard_feed, summary_feed
 
 DEFAULT_MAX_GAMES = 20
@@ -145,19 +145,19 @@ def ingest_feeds(spark: SparkSession, feed: DataFrame, summaries: DataFrame, roo
     n = F.xxhash64("feed_date", "fetched_at", F.sha2("body", 256))
     boards = filter_date_range(feed, "feed_date", date_range).select(
         F.concat(
-            F.lit("scoreboard_"), F.date_format("feed_date", "yyyyMMdd"), F.lit("_"),
+            F.lit(f"{RAW_GAMES}/scoreboard_"), F.date_format("feed_date", "yyyyMMdd"), F.lit("_"),
             F.abs(n).cast("string"), F.lit(f"_{run_ts}.json"),
-        ).alias("file"),
+        ).alias("path"),
         wrap_scoreboard(F.col("body"), date_range, max_games).alias("body"),
-    ).dropDuplicates(["file"])
-    write_documents(boards, join(root, RAW_GAMES), keep_others=True)
+    ).dropDuplicates(["path"])
+    add_documents(boards, root, RAW_GAMES, run_ts)
 
     kept = plan_summary_fetches(feed, date_range, max_games).select("game_id").distinct()
     chosen = latest_summaries(summaries.join(kept, "game_id", "left_semi"))
     docs = chosen.select(
-        F.concat(F.lit("game_"), F.col("game_id"), F.lit(f"_{run_ts}.json")).alias("file"), "body"
+        F.concat(F.lit(f"{RAW_PLAYS}/game_"), F.col("game_id"), F.lit(f"_{run_ts}.json")).alias("path"), "body"
     )
-    write_documents(docs, join(root, RAW_PLAYS), keep_others=True)
+    add_documents(docs, root, RAW_PLAYS, run_ts)
     return ingest_report(feed, date_range, max_games)
 
 

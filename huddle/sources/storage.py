@@ -2,16 +2,16 @@
 
 A root holds the four active datasets and the archive::
 
-    raw/games/       landed scoreboard documents, one data file per document
-    raw/plays/       landed game summary documents, one data file per document
+    raw/games/       landed scoreboard documents
+    raw/plays/       landed game summary documents
     curated/games/   Parquet, partitioned by dt
     curated/plays/   Parquet, partitioned by dt, then game_id
     archive/<stamp>/ a snapshot of the four datasets above, same relative paths
 
-Landed documents are written with Spark's text writer partitioned by the file
-name, which yields exactly one data file per document under a folder
-``file=<name>``; the document name (and with it the landing stamp) is read
-back from that folder name.
+Landed documents lie in JSON-lines files, one line per document with its whole
+``path`` and unchanged ``body``, in a folder ``ingest_stamp=<stamp>`` for each
+landing stamp. Files that a feed client drops beside those folders hold one
+document each and are read alike; ``compact_raw_files`` moves them into the folders.
 
 All paths go through the Hadoop FileSystem API, so a root may be any
 Hadoop-compatible location (HDFS, object stores, local files).
@@ -22,12 +22,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huddle.functions.parse import path_stamp_text
+
 RAW_GAMES = "raw/games"
 RAW_PLAYS = "raw/plays"
 CURATED_GAMES = "curated/games"
 CURATED_PLAYS = "curated/plays"
 DATASETS: tuple[str, ...] = (RAW_GAMES, RAW_PLAYS, CURATED_GAMES, CURATED_PLAYS)
 ARCHIVE = "archive"
+# Marks an archive whose every copy was verified.
+COMPLETE_MARKER = "_ARCHIVE_COMPLETE"
 
 
 def join(root: str, *parts: str) -> str:
@@ -96,32 +100,62 @@ def count_data_files(spark: SparkSession, path: str) -> int:
     return data_files(spark, path).count()
 
 
-def write_documents(docs: DataFrame, folder: str, keep_others: bool = False) -> None:
-    """Write (file, body) rows as one text data file per document under ``folder``.
+def land_documents(docs: DataFrame, root: str, dataset: str, replaced: str = "static") -> None:
+    """Write (path, body) rows as all documents of ``root/dataset``.
 
-    They replace all documents there, or with ``keep_others`` only those of the same name.
+    With ``replaced="dynamic"`` they replace only the documents of their own stamps.
     """
-    replaced = "dynamic" if keep_others else "static"
-    writer = docs.select("file", "body").write.mode("overwrite").option("partitionOverwriteMode", replaced)
-    writer.partitionBy("file").text(folder)
+    stamped = docs.select("path", "body", path_stamp_text("path").alias("ingest_stamp"))
+    (
+        stamped.hint("rebalance", "ingest_stamp")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", replaced)
+        .partitionBy("ingest_stamp")
+        .json(join(root, dataset))
+    )
+
 
+def add_documents(docs: DataFrame, root: str, dataset: str, stamp: str) -> None:
+    """Land (path, body) rows of one stamp; of the documents there, only equal paths are replaced."""
+    spark = docs.sparkSession
+    there = read_landed(spark, root, dataset, stamp).join(docs.select("path"), "path", "left_anti")
+    # The stamp's folder is rewritten, so what stays is stored elsewhere first.
+    land_documents(docs.select("path", "body").unionByName(there.checkpoint()), root, dataset, "dynamic")
 
-def read_documents(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    """Landed documents of ``folder`` as (path, body); path = prefix/<file name>."""
-    if not exists(spark, folder):
-        return spark.createDataFrame([], "path string, body string")
-    raw = spark.read.schema("value string, file string").text(folder, wholetext=True)
-    # The text writer ends each document with a newline; drop it again.
-    body = F.regexp_replace("value", r"\n\z", "")
-    return raw.select(F.concat(F.lit(prefix.rstrip("/") + "/"), F.col("file")).alias("path"), body.alias("body"))
 
+def read_landed(spark: SparkSession, root: str, dataset: str, stamp: str | None = None) -> DataFrame:
+    """Landed raw documents of ``root/dataset`` as (path, body), path relative to root.
 
-def land_files(files: DataFrame, root: str, dataset: str) -> None:
-    """Land (path, body) rows of a raw table under ``root/dataset``, one file per row."""
-    docs = files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file"), "body")
-    write_documents(docs, join(root, dataset))
+    With a ``stamp``, only those in the folder of that stamp, without reading the others.
+    """
+    docs = read_folders(spark, [join(root, dataset)], dataset, stamp)
+    return docs.select("path", "body")
+
+
+def read_folders(spark: SparkSession, folders: list[str], dataset: str, stamp: str | None = None) -> DataFrame:
+    """Documents (path, body, file) of several folders of one dataset, whichever way they are stored."""
+    folders = [folder for folder in folders if exists(spark, folder)]
+    if not folders:
+        return spark.createDataFrame([], "path string, body string, file string")
+    reader = spark.read.option("recursiveFileLookup", "true")
+    file = F.col("_metadata.file_path")
+    lines = reader.schema("path string, body string").json(folders)
+    if stamp is not None:
+        return lines.where(file.contains(f"/{dataset}/ingest_stamp={stamp}/")).select("path", "body", file.alias("file"))
+    gathered = file.contains(f"/{dataset}/ingest_stamp=")
+    dropped = reader.schema("value string").text(folders, wholetext=True).where(~gathered & ~file.endswith("$folder$"))
+    # File paths are URL-encoded, but for plus signs.
+    name = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
+    path = F.regexp_extract(name, f"^.*/({dataset}/.*)$", 1)
+    return lines.where(gathered).select("path", "body", file.alias("file")).unionByName(
+        dropped.select(path.alias("path"), F.col("value").alias("body"), file.alias("file"))
+    )
 
 
-def read_landed(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """Landed raw documents of ``root/dataset`` as (path, body), path relative to root."""
-    return read_documents(spark, join(root, dataset), dataset)
+def runs(spark: SparkSession, root: str) -> list[str]:
+    """Stamps of the completed archives below ``root``."""
+    fs, folder = _fs_path(spark, join(root, ARCHIVE))
+    if not fs.exists(folder):
+        return []
+    stamps = sorted(status.getPath().getName() for status in fs.listStatus(folder))
+    return [stamp for stamp in stamps if exists(spark, join(root, ARCHIVE, stamp, COMPLETE_MARKER))]

@@ -22,8 +22,8 @@ from huddle.sources.tables import (
 
 
 def landed_root(spark, source_dir, root):
-    storage.land_files(raw_game_files(spark, source_dir), root, storage.RAW_GAMES)
-    storage.land_files(raw_play_files(spark, source_dir), root, storage.RAW_PLAYS)
+    storage.land_documents(raw_game_files(spark, source_dir), root, storage.RAW_GAMES)
+    storage.land_documents(raw_play_files(spark, source_dir), root, storage.RAW_PLAYS)
     return curate_root(spark, root)
 
 
@@ -98,8 +98,8 @@ def test_first_archive_of_empty_root(spark, tmp_path):
 
 def test_compaction_keeps_every_document(spark, sf0001, tmp_path):
     root = str(tmp_path)
-    storage.land_files(raw_game_files(spark, sf0001), root, storage.RAW_GAMES)
-    storage.land_files(raw_play_files(spark, sf0001), root, storage.RAW_PLAYS)
+    storage.land_documents(raw_game_files(spark, sf0001), root, storage.RAW_GAMES)
+    storage.land_documents(raw_play_files(spark, sf0001), root, storage.RAW_PLAYS)
     compacted = refresh.compact_raw_files(spark, root)
     assert compacted.count() == raw_game_files(spark, sf0001).count() + raw_play_files(spark, sf0001).count()
     plays_docs = compacted.where("dataset = 'plays'").select("path", "body")

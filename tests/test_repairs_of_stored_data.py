@@ -7,17 +7,55 @@ import pytest
 from huddle.operators.play_analytics import play_sequence_gaps
 from huddle.operators.ratings import schedule_components
 from huddle.plans import refresh
+from huddle.plans.curation import curate_root
 from huddle.plans.ingest import ingest_feeds
 from huddle.plans.inputs import curated_games, curated_plays
 from huddle.plans.warehouse import preview_fact_games_job, preview_fact_plays_loaded_job
-from huddle.sources.storage import read_documents, read_landed, write_documents
-
-
-def test_documents_keep_their_line_breaks(spark, tmp_path):
-    bodies = {"a.json": '{\n  "id": 1\n}', "b.json": "{}\n", "c.json": "{}\n\n", "d.json": ""}
-    write_documents(spark.createDataFrame(list(bodies.items()), "file string, body string"), str(tmp_path / "raw"))
-    got = {r.path: r.body for r in read_documents(spark, str(tmp_path / "raw"), "raw").collect()}
-    assert got == {f"raw/{name}": body for name, body in bodies.items()}
+from huddle.sources.storage import land_documents, read_landed
+
+
+def test_documents_keep_their_text_and_path(spark, tmp_path):
+    bodies = {"a.json": '{\n  "id": 1\n}', "b.json": "{}\n", "c.json": "{}\r\n\n", "d.json": "", "e.json": None, "x/a.json": "{}", "y/a.json": "[\u2028é]"}
+    bodies = {f"raw/games/{name}": body for name, body in bodies.items()}
+    land_documents(spark.createDataFrame(list(bodies.items()), "path string, body string"), str(tmp_path), "raw/games")
+    assert {r.path: r.body for r in read_landed(spark, str(tmp_path), "raw/games").collect()} == bodies
+
+
+def test_dropped_files_are_read_compacted_and_archived(spark, tmp_path):
+    """Files of one document each, two of them with the same name, beside documents that a run landed."""
+    root, dropped = str(tmp_path), {"raw/games/a+b c_20240908T000000Z.json": "{\n}\n", "raw/games/x/1.json": "{}", "raw/games/y/1.json": "[]"}
+    ingest_feeds(spark, *feeds(spark), root, "20240910T000000Z")
+    for path, body in dropped.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(body)
+    landed = lambda folder: {r.path: r.body for r in read_landed(spark, folder, "raw/games").collect()}
+    before = landed(root)
+    assert len(before) == 4 and before.items() >= dropped.items()
+    curated = sorted(r.game_id or "" for r in curate_root(spark, root)[0].collect())
+    assert refresh.compact_raw_files(spark, root).count() == 5
+    assert landed(root) == before and not (tmp_path / "raw/games/x").exists()
+    assert sorted(r.game_id or "" for r in curate_root(spark, root)[0].collect()) == curated == ["", "1"]
+    refresh.archive_snapshot(spark, root, "20240911T000000Z")
+    assert landed(f"{root}/archive/20240911T000000Z") == before and not landed(root)
+
+
+def test_a_refresh_that_stops_inside_its_archive_step_can_run_again(spark, tmp_path, monkeypatch):
+    root, stamp = str(tmp_path), "20240910T000000Z"
+    landed(spark, root, "old.json")
+    copy = refresh._copy_dataset
+    for stopped in ("_copy_dataset", "delete"):
+        with monkeypatch.context() as patched:
+            def stop(*args):
+                if stopped == "_copy_dataset":
+                    copy(*args)
+                raise OSError("stopped")
+            patched.setattr(refresh, stopped, stop)
+            with pytest.raises(OSError):
+                refresh.full_refresh(spark, *feeds(spark), root, "stopped_refresh", stamp)
+        assert names(spark, root) == ["raw/games/old.json"]
+    assert refresh.full_refresh(spark, *feeds(spark), root, "stopped_refresh", stamp).first().total_games == 1
+    assert names(spark, f"{root}/archive/{stamp}") == ["raw/games/old.json"]
+    assert len(names(spark, root)) == 1
 
 
 def test_sequence_gap_over_the_whole_int_range(spark):
@@ -43,7 +81,7 @@ def feeds(spark):
 
 
 def landed(spark, root, name):
-    write_documents(spark.createDataFrame([(name, "{}")], "file string, body string"), f"{root}/raw/games")
+    land_documents(spark.createDataFrame([(f"raw/games/{name}", "{}")], "path string, body string"), root, "raw/games")
 
 
 def names(spark, root):
