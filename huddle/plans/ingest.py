@@ -115,17 +115,25 @@ def ingest_report(feed: DataFrame, date_range: str | None, max_games: int) -> Da
     )
 
 
-def wrap_scoreboard(body: Column, date_range: str | None, max_games: int) -> Column:
-    """The landed scoreboard envelope around an unchanged response body."""
-    envelope_head = (
-        '{"requested_date_range":' + _json_text(date_range or "")
-        + f',"max_games_requested":{int(max_games)},"scoreboard_response":'
+def wrap_scoreboard(body: Column, requested: Column, max_games: int) -> Column:
+    """The landed scoreboard envelope around an unchanged response body; ``requested`` is JSON text."""
+    return F.concat(
+        F.lit('{"requested_date_range":'), requested,
+        F.lit(f',"max_games_requested":{int(max_games)},"scoreboard_response":'), body, F.lit("}"),
     )
-    return F.concat(F.lit(envelope_head), body, F.lit("}"))
 
 
-def _json_text(s: str) -> str:
-    return json.dumps(s)
+def scoreboard_documents(feed: DataFrame, run_ts: Column, requested: Column, max_games: int) -> DataFrame:
+    """The distinct responses as documents (path, body) of a run."""
+    n = F.abs(F.xxhash64("feed_date", "fetched_at", F.sha2("body", 256))).cast("string")
+    day = F.date_format("feed_date", "yyyyMMdd")
+    path = F.concat(F.lit(f"{RAW_GAMES}/scoreboard_"), day, F.lit("_"), n, F.lit("_"), run_ts, F.lit(".json"))
+    return feed.select(path.alias("path"), wrap_scoreboard(F.col("body"), requested, max_games).alias("body")).dropDuplicates(["path"])
+
+
+def summary_documents(summaries: DataFrame, run_ts: Column) -> DataFrame:
+    """One summary for each game as documents (path, body) of a run."""
+    return summaries.select(F.concat(F.lit(f"{RAW_PLAYS}/game_"), "game_id", F.lit("_"), run_ts, F.lit(".json")).alias("path"), "body")
 
 
 def ingest_feeds(spark: SparkSession, feed: DataFrame, summaries: DataFrame, root: str, run_ts: str,
@@ -142,22 +150,13 @@ def ingest_feeds(spark: SparkSession, feed: DataFrame, summaries: DataFrame, roo
     if absent:
         raise MissingSummaries(f"no summary response for selected games, e.g. {absent}")
 
-    n = F.xxhash64("feed_date", "fetched_at", F.sha2("body", 256))
-    boards = filter_date_range(feed, "feed_date", date_range).select(
-        F.concat(
-            F.lit(f"{RAW_GAMES}/scoreboard_"), F.date_format("feed_date", "yyyyMMdd"), F.lit("_"),
-            F.abs(n).cast("string"), F.lit(f"_{run_ts}.json"),
-        ).alias("path"),
-        wrap_scoreboard(F.col("body"), date_range, max_games).alias("body"),
-    ).dropDuplicates(["path"])
-    add_documents(boards, root, RAW_GAMES, run_ts)
+    boards = filter_date_range(feed, "feed_date", date_range)
+    requested = F.lit(json.dumps(date_range or ""))
+    add_documents(scoreboard_documents(boards, F.lit(run_ts), requested, max_games), root, RAW_GAMES, [run_ts])
 
     kept = plan_summary_fetches(feed, date_range, max_games).select("game_id").distinct()
     chosen = latest_summaries(summaries.join(kept, "game_id", "left_semi"))
-    docs = chosen.select(
-        F.concat(F.lit(f"{RAW_PLAYS}/game_"), F.col("game_id"), F.lit(f"_{run_ts}.json")).alias("path"), "body"
-    )
-    add_documents(docs, root, RAW_PLAYS, run_ts)
+    add_documents(summary_documents(chosen, F.lit(run_ts)), root, RAW_PLAYS, [run_ts])
     return ingest_report(feed, date_range, max_games)
 
 

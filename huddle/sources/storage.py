@@ -115,24 +115,24 @@ def land_documents(docs: DataFrame, root: str, dataset: str, replaced: str = "st
     )
 
 
-def add_documents(docs: DataFrame, root: str, dataset: str, stamp: str) -> None:
-    """Land (path, body) rows of one stamp; of the documents there, only equal paths are replaced."""
+def add_documents(docs: DataFrame, root: str, dataset: str, stamps: list[str]) -> None:
+    """Land (path, body) rows of these stamps; of the documents there, only equal paths are replaced."""
     spark = docs.sparkSession
-    there = read_landed(spark, root, dataset, stamp).join(docs.select("path"), "path", "left_anti")
-    # The stamp's folder is rewritten, so what stays is stored elsewhere first.
+    there = read_landed(spark, root, dataset, stamps).join(docs.select("path"), "path", "left_anti")
+    # The folders of the stamps are rewritten, so what stays is stored elsewhere first.
     land_documents(docs.select("path", "body").unionByName(there.checkpoint()), root, dataset, "dynamic")
 
 
-def read_landed(spark: SparkSession, root: str, dataset: str, stamp: str | None = None) -> DataFrame:
+def read_landed(spark: SparkSession, root: str, dataset: str, stamps: list[str] | None = None) -> DataFrame:
     """Landed raw documents of ``root/dataset`` as (path, body), path relative to root.
 
-    With a ``stamp``, only those in the folder of that stamp, without reading the others.
+    With ``stamps``, only those in the folders of these stamps, without reading the others.
     """
-    docs = read_folders(spark, [join(root, dataset)], dataset, stamp)
+    docs = read_folders(spark, [join(root, dataset)], dataset, stamps)
     return docs.select("path", "body")
 
 
-def read_folders(spark: SparkSession, folders: list[str], dataset: str, stamp: str | None = None) -> DataFrame:
+def read_folders(spark: SparkSession, folders: list[str], dataset: str, stamps: list[str] | None = None) -> DataFrame:
     """Documents (path, body, file) of several folders of one dataset, whichever way they are stored."""
     folders = [folder for folder in folders if exists(spark, folder)]
     if not folders:
@@ -140,8 +140,8 @@ def read_folders(spark: SparkSession, folders: list[str], dataset: str, stamp: s
     reader = spark.read.option("recursiveFileLookup", "true")
     file = F.col("_metadata.file_path")
     lines = reader.schema("path string, body string").json(folders)
-    if stamp is not None:
-        return lines.where(file.contains(f"/{dataset}/ingest_stamp={stamp}/")).select("path", "body", file.alias("file"))
+    if stamps is not None:
+        return lines.where(F.regexp_extract(file, f"/{dataset}/ingest_stamp=([^/]*)/", 1).isin(stamps)).select("path", "body", file.alias("file"))
     gathered = file.contains(f"/{dataset}/ingest_stamp=")
     dropped = reader.schema("value string").text(folders, wholetext=True).where(~gathered & ~file.endswith("$folder$"))
     # File paths are URL-encoded, but for plus signs.
@@ -152,7 +152,7 @@ def read_folders(spark: SparkSession, folders: list[str], dataset: str, stamp: s
     )
 
 
-def runs(spark: SparkSession, root: str) -> list[str]:
+def archived_runs(spark: SparkSession, root: str) -> list[str]:
     """Stamps of the completed archives below ``root``."""
     fs, folder = _fs_path(spark, join(root, ARCHIVE))
     if not fs.exists(folder):
