@@ -62,6 +62,11 @@ def drive_outcomes(plays: DataFrame) -> DataFrame:
     drive of the second period), else 'other'. The drive belongs to the team
     in possession on its first play.
     """
+    return scored_drives(plays).drop("home_points", "away_points")
+
+
+def scored_drives(plays: DataFrame) -> DataFrame:
+    """The outcomes of drives, also with the points that each side scored in them."""
     p = plays.where(
         F.col("game_id").isNotNull() & F.col("drive_id").isNotNull() & F.col("play_id").isNotNull()
     )
@@ -70,14 +75,18 @@ def drive_outcomes(plays: DataFrame) -> DataFrame:
     # Combined score before each play: the last known total among earlier plays.
     before = F.last(total, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     p = p.withColumn("points", F.greatest(total - F.coalesce(before, F.lit(0)), F.lit(0)))
+    for side in ("home", "away"):
+        score = F.col(f"{side}_score")
+        earlier = F.last(score, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        p = p.withColumn(f"{side}_points", F.greatest(score - F.coalesce(earlier, F.lit(0)), F.lit(0)))
     p = p.withColumn("_pos", F.row_number().over(w))
+    scored = lambda column: F.coalesce(F.sum(F.when(F.col("scoring_play"), F.col(column))), F.lit(0)).cast("bigint").alias(column)
     drives = p.groupBy("game_id", "drive_id").agg(
         F.count(F.lit(1)).alias("plays"),
         F.min("play_sequence").alias("first_sequence"),
         F.max("play_sequence").alias("last_sequence"),
         F.max("_pos").alias("_last_pos"),
-        F.coalesce(F.sum(F.when(F.col("scoring_play"), F.col("points"))), F.lit(0))
-        .cast("bigint").alias("points"),
+        scored("points"), scored("home_points"), scored("away_points"),
         F.max(F.when(F.col("scoring_play"), F.col("points"))).alias("_best_score"),
         F.coalesce(F.bool_or("is_turnover"), F.lit(False)).alias("_turnover"),
         F.max_by(
@@ -104,24 +113,28 @@ def drive_outcomes(plays: DataFrame) -> DataFrame:
     )
     return drives.select(
         "game_id", "drive_id", "possession_team_id", "plays", "first_sequence", "last_sequence",
-        outcome.alias("outcome"), "points",
+        outcome.alias("outcome"), "points", "home_points", "away_points",
     )
 
 
 def drive_efficiency(games: DataFrame, plays: DataFrame) -> DataFrame:
     """Drives, scoring drives, points per drive and outcome counts per (season, team).
 
-    Drives come from ``drive_outcomes``; each is joined to its game's season
-    (one row per game, so the join is many-to-one on game id).
+    Only what the team itself scored counts, not a safety against it or a returned
+    turnover. Each drive is joined to its game's season and sides (one row per game,
+    so the join is many-to-one on game id).
     """
-    drives = drive_outcomes(plays).where(F.col("possession_team_id").isNotNull())
+    drives = scored_drives(plays).where(F.col("possession_team_id").isNotNull())
     seasons = games.where(F.col("game_id").isNotNull() & F.col("season").isNotNull()).select(
-        "game_id", "season"
+        "game_id", "season", "team1_id", "team2_id"
     )
-    j = drives.join(seasons, "game_id")
+    team = F.col("possession_team_id")
+    own = F.when(team == F.col("team1_id"), F.col("home_points")).when(team == F.col("team2_id"), F.col("away_points"))
+    j = drives.join(seasons, "game_id").withColumn("points", F.coalesce(own, F.lit(0)))
 
     def n(outcome: str) -> Column:
-        return F.count(F.when(F.col("outcome") == outcome, 1))
+        scores = outcome in ("touchdown", "field_goal")
+        return F.count(F.when((F.col("outcome") == outcome) & (F.lit(not scores) | (F.col("points") > 0)), 1))
 
     agg = j.groupBy("season", F.col("possession_team_id").alias("team_id")).agg(
         F.count(F.lit(1)).alias("drives"),

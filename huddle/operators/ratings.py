@@ -14,8 +14,8 @@ only decides when to stop.
   it is the next unprocessed game of both of its teams; all ready games of a
   round touch different teams, so they are applied together, in parallel.
   The result equals processing the games one by one in kickoff order.
-* ``team_strength_model``: Bradley-Terry maximum likelihood by Newton's
-  method, with one virtual win and loss against a fixed reference of
+* ``team_strength_model``: Bradley-Terry maximum likelihood as a logistic
+  regression, with one virtual win and loss against a fixed reference of
   strength 1 per team.
 """
 
@@ -25,7 +25,11 @@ from functools import reduce
 
 from itertools import count
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,15 +101,13 @@ def team_rank_by_wins_graph(games: DataFrame, damping: float = 0.85, tol: float
     shares = _cut(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
     has_out = _cut(out.select(F.col("src").alias("team_id")))
     ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
-    # Rank held by teams without out-edges is spread evenly; it is summed over
-    # the (team-sized) rank table inside the plan, so an iteration is one job.
-    everyone = Window.partitionBy()
     for i in count():
         marked = ranks.join(has_out.withColumn("_out", F.lit(True)), "team_id", "left")
         flow = shares.join(ranks.withColumnRenamed("team_id", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("share")).alias("inflow")
         )
-        dangling = F.coalesce(F.sum(F.when(F.col("_out").isNull(), F.col("rank"))).over(everyone), F.lit(0.0))
+        # Rank held by teams without out-edges is spread evenly.
+        dangling = F.coalesce(marked.where("_out IS NULL").agg(F.sum("rank")).scalar(), F.lit(0.0))
         updated = _cut(
             marked.join(flow.withColumnRenamed("dst", "team_id"), "team_id", "left").select(
                 "team_id",
@@ -206,74 +208,38 @@ def team_elo_history(games: DataFrame, k: float = 20.0, start: float = 1500.0) -
     )
 
 
-def team_strength_model(games: DataFrame, tol: float = 1e-12, max_iterations: int = 100) -> DataFrame:
+def team_strength_model(games: DataFrame, tol: float = 1e-16, max_iterations: int = 1000) -> DataFrame:
     """Bradley-Terry strengths of teams over decided finished games, with a unit prior.
 
-    Newton's method on the log-strengths: the gradient and the Hessian of the
-    log-likelihood are aggregated by Spark over the games (one value per team
-    and one per pair of teams that met), and the Newton system, whose size is
-    the number of teams, is solved on the driver, the way Spark ML's
-    normal-equation solver handles a model-sized system. The likelihood is
-    strictly concave, so this converges quadratically to the unique maximum.
+    The log-strengths are the coefficients of a logistic regression without
+    intercept, in which a game counts for its winner and against its loser. Each
+    team also wins and loses one virtual game against a reference of strength 1.
+    Only one number for each team reaches Spark's driver.
     """
-    g = two_team_games(finished_games(games)).where(F.col("team1_score") != F.col("team2_score"))
-    team1_won = F.col("team1_score") > F.col("team2_score")
-    sides = _cut(
-        g.select(
-            F.inline(
-                F.array(
-                    F.struct(F.col("team1_id").alias("team_id"), F.col("team2_id").alias("opp_id"),
-                             team1_won.cast("int").alias("won")),
-                    F.struct(F.col("team2_id").alias("team_id"), F.col("team1_id").alias("opp_id"),
-                             (~team1_won).cast("int").alias("won")),
-                )
-            )
-        )
-    )
-    teams = _cut(sides.groupBy("team_id").agg(
-        F.count(F.lit(1)).alias("decided_games"), F.sum("won").alias("wins")
-    ))
-    ids = [r.team_id for r in teams.select("team_id").orderBy("team_id").collect()]
-    index = {t: i for i, t in enumerate(ids)}
-    spark = games.sparkSession
-    theta = np.zeros(len(ids))
-    for _ in range(max_iterations):
-        current = spark.createDataFrame(list(zip(ids, theta.tolist())), "team_id string, theta double")
-        opp = current.select(F.col("team_id").alias("opp_id"), F.col("theta").alias("theta_opp"))
-        j = sides.join(current, "team_id").join(opp, "opp_id")
-        sig = 1.0 / (1.0 + F.exp(F.col("theta_opp") - F.col("theta")))
-        j = j.select("team_id", "opp_id", "won", sig.alias("sig"))
-        per_team = j.groupBy("team_id").agg(
-            F.sum(F.col("won") - F.col("sig")).alias("grad"),
-            F.sum(F.col("sig") * (1.0 - F.col("sig"))).alias("curv"),
-        ).collect()
-        per_pair = j.groupBy("team_id", "opp_id").agg(
-            F.sum(F.col("sig") * (1.0 - F.col("sig"))).alias("w")
-        ).collect()
-        n = len(ids)
-        grad = np.zeros(n)
-        hess = np.zeros((n, n))
-        s = 1.0 / (1.0 + np.exp(-theta))
-        # Virtual games: one win and one loss against a reference of strength 1.
-        grad += 1.0 - 2.0 * s
-        hess[np.diag_indices(n)] -= 2.0 * s * (1.0 - s)
-        for r in per_team:
-            i = index[r.team_id]
-            grad[i] += r.grad
-            hess[i, i] -= r.curv
-        for r in per_pair:
-            hess[index[r.team_id], index[r.opp_id]] += r.w
-        step = np.linalg.solve(hess, grad)
-        theta = theta - step
-        if np.max(np.abs(step), initial=0.0) < tol:
-            break
-    else:
-        raise ArithmeticError(f"team strengths did not settle within {max_iterations} steps")
-    fitted = spark.createDataFrame(list(zip(ids, theta.tolist())), "team_id string, theta double")
-    return teams.join(fitted, "team_id").select(
-        "team_id", F.exp("theta").alias("strength"), F.col("theta").alias("log_strength"),
-        F.col("decided_games").cast("bigint").alias("decided_games"),
+    edges = _cut(win_edges(games).toDF("loser", "winner", "weight"))
+    sides = edges.select(F.explode(F.array("winner", "loser")).alias("team_id"), "weight")
+    teams = _cut(sides.groupBy("team_id").agg(F.sum("weight").cast("bigint").alias("decided_games")))
+    if teams.isEmpty():
+        return teams.select("team_id", F.lit(1.0).alias("strength"), F.lit(0.0).alias("log_strength"), "decided_games")
+    indexer = StringIndexer(inputCol="team_id", outputCol="place", stringOrderType="alphabetAsc").fit(teams)
+    places = indexer.transform(teams).select("team_id", F.col("place").cast("int").alias("place"))
+    size = len(indexer.labels)
+    row = F.udf(lambda winner, loser: Vectors.sparse(size, {winner: 1.0} if loser is None else {winner: 1.0, loser: -1.0}), VectorUDT())
+
+    real = edges.join(places.toDF("winner", "won"), "winner").join(places.toDF("loser", "lost"), "loser").select(
+        row("won", "lost").alias("features"), F.lit(1.0).alias("label"), "weight"
     )
+    virtual = places.select(row("place", F.lit(None).cast("int")).alias("features"), F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label"), F.lit(1.0).alias("weight"))
+    data = _cut(real.unionByName(virtual))
+    options = {"fitIntercept": False, "standardization": False, "tol": tol, "maxIter": max_iterations}
+    model = LogisticRegression(weightCol="weight", **options).fit(data)
+    # The likelihood is too flat at its maximum to fit the last digits; least squares on what is left over fit them.
+    p = F.get(vector_to_array("probability"), 1)
+    left = model.transform(data).select("features", ((F.col("label") - p) / (p * (1 - p))).alias("label"), (F.col("weight") * p * (1 - p)).alias("weight"))
+    rest = LinearRegression(weightCol="weight", **options).fit(left)
+    strengths = (model.coefficients.toArray() + rest.coefficients.toArray()).tolist()
+    fitted = games.sparkSession.createDataFrame(list(zip(indexer.labels, strengths)), "team_id string, log_strength double")
+    return teams.join(fitted, "team_id").select("team_id", F.exp("log_strength").alias("strength"), "log_strength", "decided_games")
 
 
 def schedule_components_job(spark: SparkSession, source_dir: str) -> DataFrame:
