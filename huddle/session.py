@@ -30,13 +30,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    When neither is set, as in a local session, a folder below the SQL
-    warehouse directory is used and registered as the checkpoint directory.
+    When neither is set, a local session uses a folder below the SQL warehouse
+    directory and registers it as the checkpoint directory; a cluster, whose
+    machines may not share that folder, is refused.
     """
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
         found = spark.sparkContext.getCheckpointDir()
     if not found:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         found = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(found)

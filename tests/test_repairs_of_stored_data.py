@@ -10,6 +10,7 @@ from huddle.plans import refresh
 from huddle.plans.curation import curate_root
 from huddle.plans.ingest import ingest_feeds
 from huddle.plans.inputs import curated_games, curated_plays
+from huddle.plans.catalog import preview_curated_games_job
 from huddle.plans.warehouse import preview_fact_games_job, preview_fact_plays_loaded_job
 from huddle.sources.storage import land_documents, read_landed
 
@@ -69,7 +70,7 @@ def test_a_chain_of_teams_is_one_component(spark):
 
 
 def test_previews_of_the_fact_tables(spark, sf0001):
-    for job, rows in ((preview_fact_games_job, curated_games), (preview_fact_plays_loaded_job, curated_plays)):
+    for job, rows in ((preview_curated_games_job, curated_games), (preview_fact_games_job, curated_games), (preview_fact_plays_loaded_job, curated_plays)):
         assert job(spark, sf0001).count() == min(10, rows(spark, sf0001).count())
 
 
