@@ -35,12 +35,16 @@ SAMPLE = 4096
 # Indexed vectors and anchors that meet in one step.
 BLOCK_VECTORS = 2048
 BLOCK_ANCHORS = 256
+# Blocks of the index that one task keeps for its anchors, on average at most.
+GROUP_BLOCKS = 32
 # Vectors scored between two looks at the bounds.
 AT_ONCE = 512
 POSITIVES = 5
 NEGATIVES = 10
 # Scores of negatives, in percent of the positive's.
 RANGE = (30, 90)
+# Scores and ids of the best rows before a search.
+NOTHING = np.zeros(0), np.zeros(0, np.int64)
 
 
 def codebook(points: np.ndarray, many: int, rounds: int = 8) -> np.ndarray:
@@ -115,28 +119,33 @@ def cells_by_bound(query: np.ndarray, books: list[np.ndarray], cells: np.ndarray
                 heapq.heappush(heap, (-ones[step[0]] - others[step[1]], *step))
 
 
-def best_in_windows(query, books, cells, points, ids, usable, windows: np.ndarray, many: int) -> list[tuple[int, int, int]]:
-    """(window, id, score) of the best `many` usable vectors whose score lies in each window (low, high)."""
-    scores, found, waiting, size = np.zeros(0), np.zeros(0, np.int64), [], 0
-    needed = windows[:, 0].copy()  # a score below this can't improve the window
+def in_windows(scores: np.ndarray, windows: np.ndarray, many: int) -> list[np.ndarray]:
+    """Places of the first `many` scores that lie in each window (low, high)."""
+    return [np.flatnonzero((scores >= low) & (scores <= high))[:many] for low, high in windows]
+
+
+def merged(best, scores: np.ndarray, ids: np.ndarray, windows: np.ndarray, many: int):
+    """The best `many` rows in each window out of `best` and more (scores, ids), and the least score that still improves each window."""
+    scores, ids = np.concatenate([best[0], scores]), np.concatenate([best[1], ids])
+    order = np.lexsort((ids, -scores))
+    scores, ids = scores[order], ids[order]
+    kept = in_windows(scores, windows, many)
+    needed = np.array([scores[places[-1]] if len(places) == many else low for places, (low, _) in zip(kept, windows)])
+    places = np.unique(np.concatenate(kept))
+    return (scores[places], ids[places]), needed
+
+
+def searched_by_bound(query, books, cells, points, ids, usable, windows: np.ndarray, many: int):
+    """What `merged` gives for one block's usable vectors, without a look at cells that can't improve it."""
+    best, needed, waiting, size = NOTHING, windows[:, 0], [], 0
     slack = 1e-6 * (1 + np.linalg.norm(query) * np.sqrt((points**2).sum(axis=1).max()))
-    inside = lambda: [np.flatnonzero((scores >= low) & (scores <= high))[:many] for low, high in windows]
 
     def look():
-        nonlocal scores, found
         at = np.concatenate([np.arange(a, b) for a, b in waiting])
         at = at[usable[at]]
-        new = points[at] @ query
-        fits = (new >= needed.min()) & (new <= windows[:, 1].max())
-        scores, found = np.concatenate([scores, new[fits]]), np.concatenate([found, ids[at[fits]]])
-        order = np.lexsort((found, -scores))
-        scores, found = scores[order], found[order]
-        kept = inside()
-        for window, places in enumerate(kept):
-            if len(places) == many:
-                needed[window] = max(needed[window], scores[places[-1]])
-        places = np.sort(np.array(list(set(np.concatenate(kept).tolist())), int))
-        scores, found = scores[places], found[places]
+        scores = points[at] @ query
+        fits = (scores >= needed.min()) & (scores <= windows[:, 1].max())
+        return merged(best, scores[fits], ids[at[fits]], windows, many)
 
     for bound, start, stop in cells_by_bound(query, books, cells):
         if bound + slack < needed.min():
@@ -144,40 +153,102 @@ def best_in_windows(query, books, cells, points, ids, usable, windows: np.ndarra
         waiting.append((start, stop))
         size += stop - start
         if size >= AT_ONCE:
-            look()
+            best, needed = look()
             waiting, size = [], 0
-    if waiting:
-        look()
-    return [(window, int(found[at]), int(scores[at])) for window, places in enumerate(inside()) for at in places]
+    return look() if waiting else (best, needed)
+
+
+class Search:
+    """One block of anchors on its way through a group of index blocks."""
+
+    def __init__(self, anchors: list[dict], books: list[np.ndarray], same_label: bool, many: int):
+        self.books, self.same_label, self.many = books, same_label, many
+        self.own, self.label = (np.array([a[name] for a in anchors], np.int64)[:, None] for name in ("vec_id", "label"))
+        self.points = matrix([a["vector"] for a in anchors], sum(book.shape[1] for book in books))
+        self.windows = [np.array([(w["low"], w["high"]) for w in a["windows"]], float) for a in anchors]
+        self.best = [NOTHING] * len(anchors)
+        # Least and greatest score that improve each window; anchors with fewer windows have some that nothing fits.
+        self.needed = np.full((len(anchors), max(map(len, self.windows))), np.inf)
+        self.most = np.full(self.needed.shape, -np.inf)
+        for at, windows in enumerate(self.windows):
+            self.needed[at, :len(windows)], self.most[at, :len(windows)] = windows.T
+        self.begun = False
+
+    def keep(self, at: int, found) -> None:
+        self.best[at], needed = found
+        self.needed[at, :len(needed)] = needed
+
+    def look(self, ids: np.ndarray, labels: np.ndarray, points: np.ndarray, cells: np.ndarray) -> None:
+        """Improve the best rows of all anchors by one block of the index."""
+        if not self.begun:
+            for at, query in enumerate(self.points):
+                usable = ((labels == self.label[at]) == self.same_label) & (ids != self.own[at])
+                self.keep(at, searched_by_bound(query, self.books, cells, points, ids, usable, self.windows[at], self.many))
+            self.begun = True
+            return
+        # The next blocks rarely hold anything better, so all anchors that their bounds admit look at once.
+        bound = sum(
+            half @ book[cells[:, column].astype(int)].T + np.linalg.norm(half, axis=1)[:, None] * cells[:, 4 + column]
+            for column, (half, book) in enumerate(zip(halves(self.points), self.books))
+        ).max(axis=1)
+        slack = 1e-6 * (1 + np.linalg.norm(self.points, axis=1) * np.sqrt((points**2).sum(axis=1).max()))
+        near = np.flatnonzero(bound + slack >= self.needed.min(axis=1))
+        scores = self.points[near] @ points.T
+        fits = np.zeros(scores.shape, bool)
+        for needed, most in zip(self.needed[near].T, self.most[near].T):
+            fits |= (scores >= needed[:, None]) & (scores <= most[:, None])
+        fits &= ((labels == self.label[near]) == self.same_label) & (ids != self.own[near])
+        for row in np.flatnonzero(fits.any(axis=1)):
+            at, places = near[row], np.flatnonzero(fits[row])
+            self.keep(at, merged(self.best[at], scores[row, places], ids[places], self.windows[at], self.many))
+
+    def found(self) -> pa.RecordBatch:
+        rows = [(int(own), *hit) for own, best, windows in zip(self.own[:, 0], self.best, self.windows) for hit in listed(best, windows, self.many)]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [[]] * 4], ["anchor_id", "window", "vec_id", "score"])
+
+
+def listed(best, windows: np.ndarray, many: int) -> list[tuple[int, int, int]]:
+    """(window, id, score) of the rows that (scores, ids) hold for each window."""
+    scores, found = best
+    return [(window, int(found[at]), int(scores[at])) for window, places in enumerate(in_windows(scores, windows, many)) for at in places]
+
+
+def best_in_windows(query, books, cells, points, ids, usable, windows: np.ndarray, many: int) -> list[tuple[int, int, int]]:
+    """(window, id, score) of the best `many` usable vectors of one block whose score lies in each window."""
+    return listed(searched_by_bound(query, books, cells, points, ids, usable, windows, many)[0], windows, many)
 
 
 def searched(anchors: DataFrame, index: DataFrame, books: list[np.ndarray], same_label: bool, many: int) -> DataFrame:
-    """(anchor_id, window, vec_id, score): for each anchor (vec_id, label, vector, windows) the best of every block of the index."""
-    groups = min(index.count(), 10 * anchors.sparkSession.sparkContext.defaultParallelism) or 1
+    """(anchor_id, window, vec_id, score): for each anchor (vec_id, label, vector, windows) the best of every group of index blocks.
+
+    What an anchor found in one block of a group narrows its search in the next,
+    and only the best of the whole group leave the task.
+    """
+    blocks = index.count()
+    groups = max(min(blocks, 2 * anchors.sparkSession.sparkContext.defaultParallelism), blocks // GROUP_BLOCKS, 1)
 
     def found(batches):
+        part, search = None, None
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                ids, labels = np.array(row["ids"], np.int64), np.array(row["labels"], np.int64)
-                points, cells = np.frombuffer(row["points"]).reshape(len(ids), -1), np.array(row["cells"]).reshape(-1, 6)
-                for anchor in row["anchors"]:
-                    query = np.zeros(points.shape[1])
-                    query[:len(anchor["vector"])] = anchor["vector"]
-                    usable = ((labels == anchor["label"]) == same_label) & (ids != anchor["vec_id"])
-                    windows = np.array([(w["low"], w["high"]) for w in anchor["windows"]], float)
-                    out += [(anchor["vec_id"], *hit) for hit in best_in_windows(query, books, cells, points, ids, usable, windows, many)]
-            columns = list(zip(*out)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor_id", "window", "vec_id", "score"])
+            for at in range(batch.num_rows):
+                group, number, anchors, ids, labels, points, cells = (column[at] for column in batch.columns)
+                if (group, number) != part:
+                    if search:
+                        yield search.found()
+                    part, search = (group, number), Search(anchors.as_py(), books, same_label, many)
+                ids, labels, cells = (x.values.to_numpy() for x in (ids, labels, cells))
+                search.look(ids, labels, np.frombuffer(points.as_py()).reshape(len(ids), -1), cells.reshape(-1, 6))
+        if search:
+            yield search.found()
 
     count = anchors.count() // BLOCK_ANCHORS + 1
     anchors = anchors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("part")).agg(
         F.collect_list(F.struct("vec_id", "label", "vector", "windows")).alias("anchors")
     )
-    # Each block of anchors goes to every group of index blocks.
-    anchors = anchors.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    # Each block of anchors goes to every group of index blocks. These copies outgrow a broadcast.
+    anchors = anchors.select("part", "anchors", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
     index = index.withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int"))
-    return anchors.join(index, "group").select("anchors", "ids", "labels", "points", "cells").mapInArrow(
+    return anchors.hint("merge").join(index, "group").select("group", "part", "anchors", "ids", "labels", "points", "cells").mapInArrow(
         found, "anchor_id long, window long, vec_id long, score long"
     )
 

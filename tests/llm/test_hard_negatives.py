@@ -52,3 +52,14 @@ def test_search_skips_cells_that_cannot_help():
 
     best = mining.best_in_windows(query, books, cells, points, np.arange(2000), np.ones(2000, bool).view(Noted), np.array([[-np.inf, np.inf]]), 3)
     assert [i for _, i, _ in best] == np.argsort(-(points @ query))[:3].tolist() and sum(map(len, looked)) <= 1000
+
+
+def test_a_group_of_blocks_gives_each_window_only_its_best_rows(spark, monkeypatch):
+    monkeypatch.setattr(mining, "BLOCK_VECTORS", 10)
+    rng = np.random.default_rng(9)
+    table = spark.createDataFrame([(i, i % 2, rng.integers(-50, 50, 4).astype(float).tolist()) for i in range(1000)], "vec_id long, label int, vector array<double>")
+    index, books = mining.multi_index(table, 4)
+    everything = "array(struct(double('-infinity') AS low, double('infinity') AS high)) AS windows"
+    found = mining.searched(table.where("vec_id < 5").selectExpr("*", everything), index, books, True, 3)
+    groups = max(2 * spark.sparkContext.defaultParallelism, index.count() // mining.GROUP_BLOCKS)
+    assert index.count() >= 100 and 5 * 3 <= found.count() <= 5 * 3 * groups
