@@ -10,10 +10,10 @@ only decides when to stop.
   teams that met; converges in (graph diameter) iterations.
 * ``team_rank_by_wins_graph``: PageRank by power iteration on loser → winner
   edges, dangling teams spreading their rank uniformly.
-* ``elo_ratings``: sequential Elo, evaluated in rounds. A game is ready when
-  it is the next unprocessed game of both of its teams; all ready games of a
-  round touch different teams, so they are applied together, in parallel.
-  The result equals processing the games one by one in kickoff order.
+* ``elo_ratings``: sequential Elo. Each game needs the ratings that earlier
+  games left, so the schedule is cut by kickoff into runs of bounded size, one
+  after the other. Within a run, groups of teams that never met are rated in
+  parallel. The result equals processing the games one by one in kickoff order.
 * ``team_strength_model``: Bradley-Terry maximum likelihood as a logistic
   regression, with one virtual win and loss against a fixed reference of
   strength 1 per team.
@@ -25,6 +25,8 @@ from functools import reduce
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -37,6 +39,9 @@ from huddle.operators.team_analytics import finished_games, two_team_games
 from huddle.plans.inputs import curated_games
 from huddle.session import configure
 
+# Games that Elo rates in one step, about.
+ELO_RUN_GAMES = 10000
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise iteration state in the checkpoint folder and cut its lineage."""
@@ -126,81 +131,69 @@ def team_rank_by_wins_graph(games: DataFrame, damping: float = 0.85, tol: float
     return ranks
 
 
-def _elo_rounds(games: DataFrame, k: float, start: float) -> tuple[DataFrame, DataFrame]:
-    """Run Elo over finished games in (game_date, game_id) order, in parallel rounds.
-
-    Returns the final state (team_id, games, done, rating) and the history of
-    every rating change (game_id, game_date, team_id, rating after the game).
-    """
+def _elo_run(k: float, start: float):
+    """A function that rates one group's games of one run in order: (team_id, game_id, game_date, new_rating, place)."""
+
+    def rate(games: pa.Table) -> pa.Table:
+        games = games.sort_by([("game_date", "ascending"), ("game_id", "ascending")])
+        columns = [games.column(c).to_pylist() for c in ("team1_id", "team2_id", "s1", "r1", "r2")]
+        ratings, teams, new = {}, [], []
+        for team1, team2, s1, r1, r2 in zip(*columns):
+            r1 = ratings.get(team1, start if r1 is None else r1)
+            r2 = ratings.get(team2, start if r2 is None else r2)
+            d = k * (s1 - 1.0 / (1.0 + 10.0 ** ((r2 - r1) / 400.0)))
+            ratings[team1], ratings[team2] = r1 + d, r2 - d
+            teams += team1, team2
+            new += r1 + d, r2 - d
+        both = games.select(["game_id", "game_date"]).take(np.repeat(np.arange(len(games)), 2))
+        return pa.table({
+            "team_id": pa.array(teams, pa.string()), "game_id": both["game_id"], "game_date": both["game_date"],
+            "new_rating": pa.array(new, pa.float64()), "place": pa.array(range(len(new)), pa.int64()),
+        })
+
+    return rate
+
+
+def _elo_changes(games: DataFrame, k: float, start: float) -> DataFrame:
+    """Every rating change (team_id, game_id, game_date, new_rating) of Elo over finished games in (game_date, game_id) order."""
+    spark = games.sparkSession
     g = two_team_games(finished_games(games)).where(
         F.col("game_date").isNotNull() & F.col("game_id").isNotNull()
     )
     s1 = F.when(F.col("team1_score") > F.col("team2_score"), 1.0).when(
         F.col("team1_score") < F.col("team2_score"), 0.0
     ).otherwise(0.5)
-    g = g.select("game_id", "game_date", "team1_id", "team2_id", s1.alias("s1"))
-    # Position of each game in each team's own schedule.
-    sides = g.select("game_id", "game_date", F.col("team1_id").alias("team_id")).unionByName(
-        g.select("game_id", "game_date", F.col("team2_id").alias("team_id"))
-    )
-    sides = sides.withColumn(
-        "idx",
-        F.row_number().over(Window.partitionBy("team_id").orderBy("game_date", "game_id")) - 1,
-    )
-    i1 = sides.select("game_id", F.col("team_id").alias("team1_id"), F.col("idx").alias("i1"))
-    i2 = sides.select("game_id", F.col("team_id").alias("team2_id"), F.col("idx").alias("i2"))
-    todo = _cut(g.join(i1, ["game_id", "team1_id"]).join(i2, ["game_id", "team2_id"]))
-    total = todo.count()
-    state = _cut(
-        sides.groupBy("team_id").agg(F.count(F.lit(1)).alias("games"))
-        .select("team_id", "games", F.lit(0).alias("done"), F.lit(start).alias("rating"))
+    g = _cut(g.select("game_id", "game_date", "team1_id", "team2_id", s1.alias("s1")))
+    groups = schedule_components(g).select(F.col("team_id").alias("team1_id"), "component_id")
+    runs = g.count() // ELO_RUN_GAMES + 1
+    # Games of one run lie before those of the next, whatever their number in each.
+    todo = _cut(
+        g.join(groups, "team1_id").repartitionByRange(runs, "game_date", "game_id").withColumn("run", F.spark_partition_id())
     )
+    schema = "team_id string, game_id string, game_date timestamp, new_rating double, place bigint"
+    state = spark.createDataFrame([], "team_id string, rating double")
     history = []
-    processed = 0
-    while processed < total:
-        a = state.select(F.col("team_id").alias("team1_id"), F.col("done").alias("i1"), F.col("rating").alias("r1"))
-        b = state.select(F.col("team_id").alias("team2_id"), F.col("done").alias("i2"), F.col("rating").alias("r2"))
-        ready = todo.join(a, ["team1_id", "i1"]).join(b, ["team2_id", "i2"])
-        e1 = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("r2") - F.col("r1")) / 400.0))
-        d = F.lit(k) * (F.col("s1") - e1)
-        moves = _cut(
-            ready.select(
-                "game_id", "game_date",
-                F.inline(
-                    F.array(
-                        F.struct(F.col("team1_id").alias("team_id"), (F.col("r1") + d).alias("new_rating")),
-                        F.struct(F.col("team2_id").alias("team_id"), (F.col("r2") - d).alias("new_rating")),
-                    )
-                ),
-            )
-        )
-        history.append(moves)
-        state = _cut(
-            state.join(moves.select("team_id", "new_rating"), "team_id", "left").select(
-                "team_id", "games",
-                (F.col("done") + F.when(F.col("new_rating").isNotNull(), 1).otherwise(0)).alias("done"),
-                F.coalesce("new_rating", "rating").alias("rating"),
-            )
-        )
-        done_now = state.agg(F.sum("done")).first()[0] // 2
-        if done_now == processed:
-            raise RuntimeError("Elo rounds made no progress")
-        processed = done_now
-    changes = reduce(DataFrame.unionByName, history) if history else todo.sparkSession.createDataFrame(
-        [], "game_id string, game_date timestamp, team_id string, new_rating double"
-    )
-    return state, changes
+    for run in range(runs):
+        a, b = state.toDF("team1_id", "r1"), state.toDF("team2_id", "r2")
+        ready = todo.where(F.col("run") == run).join(a, "team1_id", "left").join(b, "team2_id", "left")
+        moves = _cut(ready.groupBy("component_id").applyInArrow(_elo_run(k, start), schema))
+        history.append(moves.drop("place"))
+        if run < runs - 1:
+            last = moves.groupBy("team_id").agg(F.max_by("new_rating", "place").alias("new_rating"))
+            state = _cut(state.join(last, "team_id", "full").select("team_id", F.coalesce("new_rating", "rating").alias("rating")))
+    return reduce(DataFrame.unionByName, history)
 
 
 def elo_ratings(games: DataFrame, k: float = 20.0, start: float = 1500.0) -> DataFrame:
     """Elo ratings after all finished games, processed in (game_date, game_id) order."""
-    state, _ = _elo_rounds(games, k, start)
-    return state.select("team_id", "rating", F.col("games").cast("bigint").alias("games"))
+    return _elo_changes(games, k, start).groupBy("team_id").agg(
+        F.max_by("new_rating", F.struct("game_date", "game_id")).alias("rating"), F.count("*").alias("games")
+    )
 
 
 def team_elo_history(games: DataFrame, k: float = 20.0, start: float = 1500.0) -> DataFrame:
     """Each team's Elo rating after each of its finished games, with its game count so far."""
-    _, changes = _elo_rounds(games, k, start)
+    changes = _elo_changes(games, k, start)
     w = Window.partitionBy("team_id").orderBy("game_date", "game_id")
     return changes.select(
         "team_id", "game_id", "game_date", F.col("new_rating").alias("rating"),

@@ -123,6 +123,25 @@ def test_elo_history_follows_each_game(games):
         assert got[key] == pytest.approx(value, abs=1e-9)
 
 
+def test_elo_takes_few_steps_for_a_long_chain_of_games(spark, monkeypatch):
+    """Three teams that only meet each other play a chain as long as the schedule."""
+    monkeypatch.setattr(ratings, "ELO_RUN_GAMES", 100)
+    teams, rating, rows = "abc", dict.fromkeys("abcxy", 1500.0), []
+    for i in range(300):
+        one, two = ("x", "y") if i % 10 == 0 else (teams[i % 3], teams[(i + 1) % 3])
+        rows.append((f"{i:03d}", one, two, i * 7 % 5, i * 3 % 4))
+        result = 0.5 if rows[-1][3] == rows[-1][4] else float(rows[-1][3] > rows[-1][4])
+        d = 20.0 * (result - 1.0 / (1.0 + 10 ** ((rating[two] - rating[one]) / 400.0)))
+        rating[one], rating[two] = rating[one] + d, rating[two] - d
+    games = spark.createDataFrame(rows, "game_id string, team1_id string, team2_id string, team1_score int, team2_score int").selectExpr(
+        "*", "2024 AS season", "'Final' AS game_status", "TIMESTAMP'2024-09-01 17:00:00' + make_interval(0, 0, 0, 0, CAST(game_id AS INT)) AS game_date"
+    )
+    steps, cut = [], ratings._cut
+    monkeypatch.setattr(ratings, "_cut", lambda df: steps.append(1) or cut(df))
+    got = {r.team_id: r.rating for r in ratings.elo_ratings(games).collect()}
+    assert got == pytest.approx(rating, abs=1e-9) and len(steps) < 30
+
+
 def _finished_pairs_with_ids(games):
     g = two_team_games(finished_games(games)).where("game_date IS NOT NULL AND game_id IS NOT NULL")
     return g.orderBy("game_date", "game_id").select(
