@@ -140,6 +140,10 @@ def test_elo_takes_few_steps_for_a_long_chain_of_games(spark, monkeypatch):
     monkeypatch.setattr(ratings, "_cut", lambda df: steps.append(1) or cut(df))
     got = {r.team_id: r.rating for r in ratings.elo_ratings(games).collect()}
     assert got == pytest.approx(rating, abs=1e-9) and len(steps) < 30
+    steps.clear()
+    history = ratings.team_elo_history(games).collect()
+    last = {r.team_id: r.rating for r in sorted(history, key=lambda r: r.games_played)}
+    assert len(history) == 600 and last == pytest.approx(rating, abs=1e-9) and len(steps) < 30
 
 
 def _finished_pairs_with_ids(games):
