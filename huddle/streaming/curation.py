@@ -16,7 +16,7 @@ the table partitions they touch (see ``huddle.plans.merge``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -51,15 +51,18 @@ _VERSION = [
 ]
 
 
+def game_bucket() -> Column:
+    """The partition of a game in the state tables, which stay few however many games there are."""
+    return F.pmod(F.xxhash64("game_id"), F.lit(BUCKETS)).cast("int")
+
+
 def _ddl(fields: list[T.StructField]) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
 
 
 # State tables: the curated columns plus the version that supplied each row,
 # with the partition column last (as Parquet reads return it).
-PLAYS_STATE_FIELDS = [f for f in PLAYS_SCHEMA.fields if f.name != "game_id"] + _VERSION + [
-    T.StructField("game_id", T.StringType())
-]
+PLAYS_STATE_FIELDS = PLAYS_SCHEMA.fields + _VERSION + [T.StructField("bucket", T.IntegerType())]
 GAMES_STATE_FIELDS = (
     [f for f in GAMES_SCHEMA.fields if f.name != "dt"]
     + [T.StructField("stamp", T.TimestampType()), T.StructField("event_pos", T.IntegerType()),
@@ -101,9 +104,9 @@ def merge_play_files(spark: SparkSession, files: DataFrame, table_path: str) ->
     """
     latest = dedup_plays(play_candidates(parse_play_documents(files)))
     incoming = derive_play_columns(latest, keep=("stamp", "drive_pos", "play_pos", "path"))
-    incoming = incoming.checkpoint(eager=True)
-    _ensure_table(spark, table_path, PLAYS_STATE_SCHEMA, ["game_id"])
-    merge_into(spark, table_path, PLAYS_STATE_SCHEMA, incoming, ["game_id", "play_id"], ["game_id"],
+    incoming = incoming.withColumn("bucket", game_bucket()).checkpoint(eager=True)
+    _ensure_table(spark, table_path, PLAYS_STATE_SCHEMA, ["bucket"])
+    merge_into(spark, table_path, PLAYS_STATE_SCHEMA, incoming, ["game_id", "play_id"], ["bucket"],
                order=play_version_order())
     return incoming
 
@@ -194,7 +197,7 @@ def latest_scores(responses: DataFrame) -> DataFrame:
         F.col("last.away").alias("away_score"),
         F.col("fetched_at").alias("as_of"),
         "body",
-        F.pmod(F.xxhash64("game_id"), F.lit(BUCKETS)).cast("int").alias("bucket"),
+        game_bucket().alias("bucket"),
     )
 
 
@@ -231,7 +234,7 @@ def scoring_sightings(files: DataFrame) -> DataFrame:
     c = c.select(
         "game_id", "play_id", F.col("stamp").alias("first_seen_at"), "drive_pos", "play_pos",
         "home_score", "away_score",
-        F.pmod(F.xxhash64("game_id"), F.lit(BUCKETS)).cast("int").alias("bucket"),
+        game_bucket().alias("bucket"),
     )
     return keep_latest(c, ["game_id", "play_id"], _first_seen_order())
 
@@ -271,7 +274,7 @@ def stream_scoring_alerts(spark: SparkSession, input_dir: str, root: str, files_
     )
 
 
-WINDOW_COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, plays bigint, game_id string"
+WINDOW_COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, plays bigint, game_id string, bucket int"
 
 
 def quarter_hour_counts(plays: DataFrame) -> DataFrame:
@@ -290,7 +293,7 @@ def stream_plays_per_quarter_hour(spark: SparkSession, input_dir: str, root: str
     """Plays per game and 15-minute window, kept current as (late) summary files land.
 
     Each batch merges its plays into the plays state, then recounts the
-    windows of the games it touched from that state and replaces their
+    windows of the buckets it touched from that state and replaces these
     partitions of the counts table, so a corrected or late play moves its
     count to the right window.
     """
@@ -300,11 +303,11 @@ def stream_plays_per_quarter_hour(spark: SparkSession, input_dir: str, root: str
 
     def batch(files: DataFrame, epoch_id: int) -> None:
         incoming = merge_play_files(spark, files, plays_table)
-        games = incoming.where(F.col("game_id").isNotNull()).select("game_id").distinct().checkpoint(eager=True)
-        state = read_plays_state(spark, plays_table).join(games, "game_id", "left_semi")
-        counts = quarter_hour_counts(state).checkpoint(eager=True)
-        _ensure_table(spark, counts_table, WINDOW_COUNTS_SCHEMA, ["game_id"])
-        rewrite_partitions(spark, counts_table, counts, games, ["game_id"])
+        buckets = incoming.where(F.col("game_id").isNotNull()).select("bucket").distinct().checkpoint(eager=True)
+        state = read_plays_state(spark, plays_table).join(buckets, "bucket", "left_semi")
+        counts = quarter_hour_counts(state).withColumn("bucket", game_bucket()).checkpoint(eager=True)
+        _ensure_table(spark, counts_table, WINDOW_COUNTS_SCHEMA, ["bucket"])
+        rewrite_partitions(spark, counts_table, counts, buckets, ["bucket"])
 
     _run(_read_files(spark, input_dir, FILES_SCHEMA, files_per_batch), batch, join(root, "_checkpoints/windows"))
     return spark.read.schema(WINDOW_COUNTS_SCHEMA).parquet(counts_table).select(

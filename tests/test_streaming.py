@@ -34,3 +34,17 @@ def test_stream_curate_games_matches_batch(spark, sf0001, tmp_path):
     streamed = curation.stream_curate_games(spark, inbox, root).select(*cols)
     batch = curate_games(parse_game_documents(files)).select(*cols)
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_play_streams_keep_few_partitions_however_many_games(spark, tmp_path):
+    # Summaries made up for this test: 200 games of one play each.
+    files = spark.range(200).selectExpr(
+        "concat('raw/plays/game_', id, '_20241001T000000Z.json') AS path",
+        """concat('{"header":{"id":"', id, '"},"drives":{"previous":[{"id":"1","plays":[{"id":"1","wallclock":"2024-10-01T00:07:00Z"}]}]}}') AS body""",
+    )
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "state")
+    files.write.parquet(inbox)
+    counts = curation.stream_plays_per_quarter_hour(spark, inbox, root)
+    assert counts.count() == 200 and {r.plays for r in counts.collect()} == {1}
+    for table in ("plays", "quarter_hours"):
+        assert len([p for p in (tmp_path / "state" / table).iterdir() if p.is_dir()]) <= curation.BUCKETS
