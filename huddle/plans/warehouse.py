@@ -116,7 +116,8 @@ def create_warehouse_facts_only(spark: SparkSession, db: str) -> None:
 
 
 def _warehouse_root(spark: SparkSession, source_dir: str, label: str) -> tuple[str, str]:
-    root = build_curated_root(spark, source_dir, label)
+    # A load reads all plays, for which a folder for each game would only cost time.
+    root = build_curated_root(spark, source_dir, label, ("dt",))
     db = database_for(root, "warehouse")
     create_database(spark, db, join(root, "_warehouse", db))
     return root, db
