@@ -1,4 +1,10 @@
+import pytest
+from pyspark.sql import functions as F
+
 from huddle.operators.quality import polled_game_snapshots
+from huddle.plans import refresh
+from huddle.sources.curated import write_plays
+from huddle.sources.schemas import PLAYS_SCHEMA
 from huddle.sources.tables import parse_play_documents
 
 
@@ -9,3 +15,23 @@ def test_files_of_one_stamp_follow_each_other_by_path(spark):
     for files in (rows, rows[::-1]):
         got = polled_game_snapshots(parse_play_documents(spark.createDataFrame(files, "path string, body string"))).first()
         assert (got.snapshots, got.changed, got.max_plays) == (3, 2, 1)
+
+
+@pytest.mark.parametrize("files_can_be_opened", [True, False])
+def test_archive_and_restore_keep_rows_and_partitions(spark, tmp_path, monkeypatch, files_can_be_opened):
+    """Made-up plays of games whose ids need escaping in folder names; each partition file is copied as it is."""
+    root, stamp = str(tmp_path), "20240910T000000Z"
+    plays = spark.createDataFrame([("a/b:c %", "1"), ("007", "2"), (None, "3")], "game_id string, play_id string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in PLAYS_SCHEMA if f.name not in plays.columns]
+    write_plays(plays.select("*", *missing), root)
+    if not files_can_be_opened:
+        monkeypatch.setattr(refresh, "mounted", lambda *_: False)
+    files = lambda folder: {str(p.relative_to(folder)): p.read_bytes() for p in folder.rglob("*.parquet")}
+    before = files(tmp_path / "curated/plays")
+    refresh.archive_snapshot(spark, root, stamp)
+    archived = files(tmp_path / "archive" / stamp / "curated/plays")
+    _, restored = refresh.restore_snapshot(spark, root, stamp)
+    assert {(r.game_id, r.play_id) for r in restored.collect()} == {("a/b:c %", "1"), ("007", "2"), (None, "3")}
+    assert {path.rpartition("/")[0] for path in archived} == {path.rpartition("/")[0] for path in before}
+    if files_can_be_opened:
+        assert archived == before == files(tmp_path / "curated/plays")
