@@ -158,6 +158,8 @@ def fit_play_classifier(train: DataFrame) -> PipelineModel:
 def play_class_from_text(plays: DataFrame, model_path: str | None = None) -> DataFrame:
     """Predict the play class from the description for test-game plays and untyped plays."""
     p = plays.where(F.col("play_id").isNotNull() & F.col("play_text").isNotNull())
+    # Fitting reads the plays several times; stored, they are curated once.
+    p = p.select("game_id", "play_id", "play_text", "play_type", "play_type_simple").checkpoint()
     test = is_test_game(F.col("game_id"))
     labelled = p.where(F.col("play_type").isNotNull())
     train = labelled.where(~test).select("play_text", F.col("play_type_simple").alias("label_text"))

@@ -48,3 +48,25 @@ def test_win_probability_timeline_covers_every_play(spark, sf001):
     assert r.n == expected and 0.0 <= r.lo and r.hi <= 1.0
     first_swings = timeline.where("swing IS NULL").select("game_id").distinct().count()
     assert first_swings == timeline.select("game_id").distinct().count()
+
+
+def test_play_classifier_reads_its_plays_once(spark, monkeypatch):
+    """Made-up plays whose types count how often they are computed."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def play_type(play_id):
+        computed.add(1)
+        return None if play_id == "1" else "Rush"
+
+    class Model:
+        transform = staticmethod(lambda plays: plays.withColumn("predicted_class", F.lit("Run")))
+
+    def fit(train):
+        assert train.count() == train.distinct().count() == 1
+        return Model
+
+    monkeypatch.setattr(models, "fit_play_classifier", fit)
+    plays = spark.createDataFrame([("5", "0", "run a"), ("1", "1", "run b"), ("1", "2", "run c")], "game_id string, play_id string, play_text string")
+    plays = plays.withColumn("play_type", F.udf(play_type)("play_id")).withColumn("play_type_simple", F.lit("Run"))
+    assert {r.play_id for r in models.play_class_from_text(plays).collect()} == {"0", "1"}
+    assert computed.value == 3
