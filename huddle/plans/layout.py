@@ -72,7 +72,8 @@ def backfill_game_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def relayout_plays_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = build_curated_root(spark, source_dir, "relayout")
+    # The new layout is made from any other; plain files are the cheapest to write.
+    root = build_curated_root(spark, source_dir, "relayout", ())
     # The plays are read and rewritten at the same path: materialise them first.
     current = read_plays(spark, root).checkpoint(eager=True)
     out = relayout_plays(spark, current, join(root, CURATED_PLAYS))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from huddle.plans import merge, warehouse
+from huddle.plans import layout, merge, warehouse
+from huddle.plans.inputs import curated_plays
 
 
 @pytest.mark.parametrize("module, job", [(merge, merge.upsert_plays_from_feed_job), (warehouse, warehouse.load_fact_plays_partitioned_job)])
@@ -17,3 +18,15 @@ def test_plays_lie_in_one_folder_a_day(spark, sf0001, monkeypatch, module, job):
     assert job(spark, sf0001).count() > 0
     files = [f.split(written[0])[1] for f in spark.read.parquet(written[0]).inputFiles()]
     assert files and all(f.count("=") == 1 and f.startswith("/dt=") for f in files)
+
+
+def test_relayout_job_writes_no_folder_for_each_game(spark, sf0001, monkeypatch):
+    relayout, before = layout.relayout_plays, []
+
+    def listed(spark, plays, path):
+        before.extend(spark.read.parquet(path).inputFiles())
+        return relayout(spark, plays, path)
+
+    monkeypatch.setattr(layout, "relayout_plays", listed)
+    assert layout.relayout_plays_job(spark, sf0001).count() == curated_plays(spark, sf0001).count()
+    assert before and not any("game_id=" in file for file in before)
