@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from huddle.sources.schemas import GAME_COLUMNS, GAMES_SCHEMA, PLAY_COLUMNS, PLAYS_SCHEMA
-from huddle.sources.storage import CURATED_GAMES, CURATED_PLAYS, join
+from huddle.sources.storage import CURATED_GAMES, CURATED_PLAYS, MANY_FILES, join
 
 PLAY_PARTITIONS: tuple[str, ...] = ("dt", "game_id")
 
@@ -25,7 +25,7 @@ def write_games(games: DataFrame, root: str) -> str:
         games.select(*GAME_COLUMNS)
         .hint("rebalance", "dt")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .options(partitionOverwriteMode="static", **MANY_FILES)
         .partitionBy("dt")
         .parquet(path)
     )
@@ -38,7 +38,7 @@ def write_plays(plays: DataFrame, root: str, partitions: tuple[str, ...] = PLAY_
         plays.select(*PLAY_COLUMNS)
         .hint("rebalance", *partitions)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .options(partitionOverwriteMode="static", **MANY_FILES)
         .partitionBy(*partitions)
         .parquet(path)
     )
