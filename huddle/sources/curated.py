@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from huddle.sources.schemas import GAME_COLUMNS, GAMES_SCHEMA, PLAY_COLUMNS, PLAYS_SCHEMA
-from huddle.sources.storage import CURATED_GAMES, CURATED_PLAYS, MANY_FILES, join
+from huddle.sources.storage import CURATED_GAMES, CURATED_PLAYS, MANY_FILES, join, mounted, write_folders
 
 PLAY_PARTITIONS: tuple[str, ...] = ("dt", "game_id")
 
@@ -34,6 +34,9 @@ def write_games(games: DataFrame, root: str) -> str:
 
 def write_plays(plays: DataFrame, root: str, partitions: tuple[str, ...] = PLAY_PARTITIONS) -> str:
     path = join(root, CURATED_PLAYS)
+    if "game_id" in partitions and mounted(plays.sparkSession, root):
+        write_folders(plays.select(*PLAY_COLUMNS), path, partitions)
+        return path
     (
         plays.select(*PLAY_COLUMNS)
         .hint("rebalance", *partitions)
